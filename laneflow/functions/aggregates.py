@@ -31,10 +31,13 @@ def truncated_avg(total: Column | str, count: Column | str) -> Column:
 def pack_min_key(hi: Column | str, lo: Column | str) -> Column:
     """64-bit key whose order is the lexicographic order of (hi, lo).
 
-    hi * 2^32 + (lo + 2^31) stays within a signed long for every pair of
-    32-bit integers, so no overflow is possible.
+    The key is hi * 2^32 + (lo + 2^31), built as a shift and a bitwise OR
+    (the low part lies in [0, 2^32)).  It fits a signed long for every pair
+    of 32-bit integers, and unlike a sum of terms it cannot be re-associated
+    by the optimizer into an intermediate that overflows.
     """
-    return _col(hi).cast("long") * F.lit(_TWO_32) + (_col(lo).cast("long") + F.lit(_INT_MIN))
+    return F.shiftleft(_col(hi).cast("long"), 32).bitwiseOR(
+        _col(lo).cast("long") + F.lit(_INT_MIN))
 
 
 def unpack_hi(key: Column | str) -> Column:
@@ -56,9 +59,11 @@ def first_by_time(time: Column | str = "time", xway: Column | str = "xway") -> C
 def pack_max_low_id(value: Column | str, vid: Column | str) -> Column:
     """Key whose maximum is the highest value, then the lowest id.
 
-    value * 2^32 + (2^31 - 1 - vid); the low half is in [0, 2^32).
+    value * 2^32 + (2^31 - 1 - vid), built as a shift and a bitwise OR; the
+    low half is in [0, 2^32).
     """
-    return _col(value).cast("long") * F.lit(_TWO_32) + (F.lit(_INT_MAX) - _col(vid).cast("long"))
+    return F.shiftleft(_col(value).cast("long"), 32).bitwiseOR(
+        F.lit(_INT_MAX) - _col(vid).cast("long"))
 
 
 def unpack_low_id(key: Column | str) -> Column:
