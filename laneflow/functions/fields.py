@@ -68,8 +68,8 @@ def int_field(pieces: Column, index: int) -> tuple[Column, Column]:
 class FieldParser:
     """Validity and values of the numbered fields of one line column.
 
-    Build it once per DataFrame and ask for the fields a job reads; the split
-    and translation happen once per line however many fields are read.
+    Build it over a materialized ``line_fields`` column; the split and
+    translation then happen once per line however many fields are read.
     """
 
     def __init__(self, pieces: Column):

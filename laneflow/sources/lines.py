@@ -33,9 +33,25 @@ def _split(lines: DataFrame) -> tuple[DataFrame, FieldParser]:
     return lines.withColumn(_PIECES, line_fields("value")), FieldParser(F.col(_PIECES))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing is CPU-bound, and a table stored as a few large row groups is
+    read by a few tasks; a round-robin repartition lets every core parse.
+    A large input already has many more scan tasks than cores and is left
+    as it is, so no shuffle is added at scale.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def line_checks(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, exit_ok, speeder_ok, segment_ok`` per line."""
-    split, p = _split(lines)
+    split, p = _split(spread_for_parsing(lines))
     return split.select("file_name", "line_no",
                         p.all_valid(EXIT_FIELDS).alias("exit_ok"),
                         p.all_valid(SPEEDER_FIELDS).alias("speeder_ok"),
@@ -47,16 +63,22 @@ def typed_lines(lines: DataFrame, fields=REPORT_FIELDS, keep_value: bool = False
 
     Values are null where a field is invalid.  ``pos`` (field 7) is added,
     null unless valid, when every report field is requested.
+
+    The parsed columns come out of a one-row generator (``inline``).  The
+    optimizer pushes a filter through a projection by substituting the
+    projected expressions into it, which would repeat the split once per
+    field test; it does not push a filter on generated columns through the
+    generator, so each line is parsed exactly once.
     """
-    split, p = _split(lines)
-    cols = [F.col(c) for c in ("file_name", "line_no") if c in lines.columns]
+    split, p = _split(spread_for_parsing(lines))
+    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
     if keep_value:
-        cols.append(F.col("value"))
-    cols.append(p.all_valid(fields).alias("ok"))
-    cols += [p.value(i).alias(FIELD_NAMES[i]) for i in fields]
+        keep.append("value")
+    parsed = [p.all_valid(fields).alias("ok")]
+    parsed += [p.value(i).alias(FIELD_NAMES[i]) for i in fields]
     if tuple(fields) == REPORT_FIELDS:
-        cols.append(p.value(7).alias("pos"))
-    return split.select(*cols)
+        parsed.append(p.value(7).alias("pos"))
+    return split.select(*keep, F.inline(F.array(F.struct(*parsed))))
 
 
 def ingest_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +120,7 @@ def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> N
 
 def report_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: line count, rejected lines and whether each job's run passes."""
-    split, p = _split(lines)
+    split, p = _split(spread_for_parsing(lines))
     return (split.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count_if(~p.all_valid(REPORT_FIELDS)).alias("rejected_lines"),
