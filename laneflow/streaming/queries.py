@@ -4,7 +4,8 @@ Every function takes ``(spark, folder)``, reads ``position_reports`` (or
 ``report_lines``) from ``folder`` as a file stream, runs the streaming plan
 with a fresh checkpoint under the shared root until all available input is
 processed, closes every window with an end-of-input marker, and returns the
-committed sink output read back as a batch DataFrame.  The lateness
+committed sink output read back as a batch DataFrame.  The table is read
+without a rate limit, so all of it forms the first micro-batch.  The lateness
 allowance is three hours, the length of a run, so no report is late.
 """
 
@@ -37,12 +38,27 @@ HOUR = 3600
 
 def replay_to_files(spark: SparkSession, stream: DataFrame,
                     build: Callable[[DataFrame, object], DataFrame], work: str,
-                    lateness: str = RUN_LATENESS, fmt: str = "parquet") -> str:
-    """Run ``build(stream, buckets)`` to the end of input; return the sink path."""
-    marker = EndOfInput(spark, f"{work}/end")
+                    lateness: str = RUN_LATENESS, fmt: str = "parquet",
+                    throttled: bool = False) -> str:
+    """Run ``build(stream, buckets)`` to the end of input; return the sink path.
+
+    An unthrottled source delivers all available input in the first
+    micro-batch, so the end-of-input marker can be present from the start:
+    one run of two micro-batches (the data, then the closing of every
+    window).  A throttled source spreads its input over several batches, so
+    the marker is added only after a first run has consumed the input.
+    """
+    marker = EndOfInput(spark, f"{work}/end", closed=not throttled)
     result = build(stream, EventTimeBuckets(lateness, marker))
     out = f"{work}/out"
-    run_to_end(lambda: start_to_files(result, out, f"{work}/checkpoint", fmt), marker)
+
+    def start():
+        return start_to_files(result, out, f"{work}/checkpoint", fmt)
+
+    if throttled:
+        run_to_end(start, marker)
+    else:
+        await_all(start())
     return out
 
 
@@ -97,18 +113,11 @@ def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT,
     for name, build in (
             ("speeds", lambda s, b: segments.segment_avg_speeds(s, segment, b)),
             ("fastest", lambda s, b: segments.segment_fastest(s, segment, b))):
-        marker = EndOfInput(spark, f"{work}/{name}/end")
+        marker = EndOfInput(spark, f"{work}/{name}/end", closed=True)
         result = build(_reports(spark, folder), EventTimeBuckets(lateness, marker))
-        plans.append((name, result, marker))
-
-    def start_all():
-        return [start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint")
-                for name, result, _ in plans]
-
-    await_all(*start_all())
-    for _, _, marker in plans:
-        marker.close()
-    await_all(*start_all())
+        plans.append((name, result))
+    await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint")
+                for name, result in plans])
     return (spark.read.parquet(f"{work}/speeds/out"),
             spark.read.parquet(f"{work}/fastest/out"))
 
@@ -139,14 +148,14 @@ def stream_speeder_reports_all_checks(spark: SparkSession, folder: str) -> DataF
     """
     work = fresh_path(spark, "stream-speeder-reports-all-checks")
     paired = checks.pair_speed_checks(_reports(spark, folder), speed_checks(spark, folder))
-    marker = EndOfInput(spark, f"{work}/end")
+    marker = EndOfInput(spark, f"{work}/end", closed=True)
     buckets = RowWindowBuckets("window_seconds", RUN_LATENESS, marker)
     report = speeders.speeder_report(paired, "speed", "window_seconds", "start_segment",
                                      "end_segment", buckets,
                                      ["check_id", "speed", "window_seconds"])
     result = report.drop("speed", "window_seconds")
     out = f"{work}/out"
-    run_to_end(lambda: start_to_files(result, out, f"{work}/checkpoint"), marker)
+    await_all(start_to_files(result, out, f"{work}/checkpoint"))
     return spark.read.parquet(out)
 
 
