@@ -56,9 +56,9 @@ class BatchBuckets:
 class EventTimeBuckets:
     """Event-time windows with a watermark, for Structured Streaming.
 
-    ``lateness`` is the watermark delay, e.g. ``"0 seconds"`` as the reference
-    jobs ship, or ``"10800 seconds"`` so that no report of a three-hour run is
-    late.  ``end_marker`` (optional) is called with the filtered stream and
+    ``lateness`` is the watermark delay, e.g. ``"0 seconds"`` for no
+    allowance (reports for a closed window are dropped), or
+    ``"10800 seconds"`` so that no report of a three-hour run is late.  ``end_marker`` (optional) is called with the filtered stream and
     returns a one-row stream to union in before the watermark; a bounded
     replay uses it to close every window at end of input.
     """

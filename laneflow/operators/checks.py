@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from laneflow.operators.filters import EASTBOUND
 
 MAX_BROADCAST_CHECKS = 10_000
+MAX_BROADCAST_PAIRS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CHECKS) -> DataFrame | None:
@@ -24,26 +25,37 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CHECKS) -> Da
 
 
 def pair_speed_checks(reports: DataFrame, checks: DataFrame,
+                      max_pairs: int = MAX_BROADCAST_PAIRS,
                       max_broadcast_rows: int = MAX_BROADCAST_CHECKS) -> DataFrame:
     """Eastbound reports paired with every check whose stretch holds their segment.
 
-    Small check tables are broadcast and matched with a range condition.
-    Large ones are expanded to (check, segment) pairs, clipped to the
-    segments the reports actually use, and equi-joined on the segment.  A
-    check whose start is above its end pairs with nothing either way.
+    Each check's stretch is expanded into (check, segment) pairs and joined
+    on the segment, so every report meets only the checks that cover it.
+    When the stretches add up to at most ``max_pairs`` segments the pairs
+    table is broadcast (its size is known from the checks alone, and this
+    works for a stream too).  Longer stretches are clipped to the segments
+    the reports actually use and joined with a shuffle.  A check whose start
+    is above its end pairs with nothing.
     """
     east = reports.where(F.col("dir") == EASTBOUND)
-    small = bounded_broadcast(checks, max_broadcast_rows)
-    if small is not None:
+    valid = checks.where(F.col("start_segment") <= F.col("end_segment"))
+    span = F.col("end_segment").cast("long") - F.col("start_segment").cast("long") + 1
+    total = valid.agg(F.sum(span)).first()[0] or 0
+    if total <= max_pairs:
+        pairs = valid.withColumn("seg", F.explode(F.sequence("start_segment", "end_segment")))
+        return east.join(F.broadcast(pairs), "seg")
+    if reports.isStreaming:
+        small = bounded_broadcast(valid, max_broadcast_rows)
+        if small is None:
+            raise ValueError("speed checks too long and too many to pair with a stream")
         return east.join(small, F.col("seg").between(F.col("start_segment"),
                                                      F.col("end_segment")))
     bounds = east.agg(F.min("seg").alias("lo"), F.max("seg").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return east.join(checks, F.lit(False))
+    if bounds["lo"] is None:
+        return east.join(valid, F.lit(False))
     lo_seg = F.greatest(F.col("start_segment"), F.lit(bounds["lo"]))
     hi_seg = F.least(F.col("end_segment"), F.lit(bounds["hi"]))
-    pairs = (checks.where(lo_seg <= hi_seg)
-             .withColumn("seg", F.explode(F.sequence(lo_seg, hi_seg))))
+    pairs = valid.where(lo_seg <= hi_seg).withColumn("seg", F.explode(F.sequence(lo_seg, hi_seg)))
     return east.join(pairs, "seg")
 
 

@@ -104,7 +104,7 @@ def test_speed_check_pairing_without_broadcast(spark, data_root, scratch):
                               "end_segment", BATCH, ["check_id", "speed", "window_seconds"])
 
     small = report(checks.pair_speed_checks(reports, cks))
-    large = report(checks.pair_speed_checks(reports, cks, max_broadcast_rows=0))
+    large = report(checks.pair_speed_checks(reports, cks, max_pairs=0))
     assert rows(small) == rows(large)
     assert sum(rows(small).values()) > 0
 

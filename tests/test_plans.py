@@ -47,7 +47,7 @@ def test_speeder_report_two_exchanges(spark, folder):
 
 def test_all_checks_broadcasts_checked_table(spark, folder):
     text = formatted(q.speeder_reports_all_checks(spark, folder))
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastExchange" in text
+    assert "BroadcastHashJoin" in text and "NestedLoop" not in text
 
 
 def test_top3_limits_before_shuffle(spark, folder):
