@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from laneflow.operators.exits import exit_counts
 from laneflow.operators.segments import fastest_per_xway, vehicle_hours
 from laneflow.operators.speeders import speeder_report
+from laneflow.session import build_session
 from laneflow.sources.csv import write_csv
 from laneflow.sources.lines import EXIT_FIELDS, SEGMENT_FIELDS, SPEEDER_FIELDS, typed_lines
 
@@ -141,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     sg.add_argument("--output1")
     sg.add_argument("--output2")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"laneflow-{args.job}").getOrCreate()
+    spark = build_session(f"laneflow-{args.job}")
     if args.job == "exit-counts":
         exit_count_job(spark, args.input, args.output)
     elif args.job == "speeders":

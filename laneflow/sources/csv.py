@@ -10,10 +10,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headerless CSV into a new folder.
 
     Mode ``errorifexists`` refuses to overwrite an existing output.  Values
-    are written in plain decimal with no quoting unless a value contains a
-    comma or a quote.
+    are written exactly (no whitespace trimming) in plain decimal, with no
+    quoting unless a value contains a comma or a quote.
     """
-    df.write.mode("errorifexists").option("header", False).csv(path)
+    (df.write.mode("errorifexists")
+     .option("header", False)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -62,14 +62,25 @@ def replay_to_files(spark: SparkSession, stream: DataFrame,
     return out
 
 
-def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    return report_stream(spark, table_path(folder, "position_reports"))
+def _reports(spark: SparkSession, folder: str,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    return report_stream(spark, table_path(folder, "position_reports"),
+                         max_files_per_trigger=max_files_per_trigger)
 
 
 def _replay(spark: SparkSession, folder: str, name: str,
-            build: Callable[[DataFrame, object], DataFrame]) -> DataFrame:
+            build: Callable[[DataFrame, object], DataFrame],
+            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay the reports table through ``build``.
+
+    ``max_files_per_trigger`` bounds each micro-batch for a very large
+    table; the end-of-input marker then follows the last batch.
+    """
     work = fresh_path(spark, name)
-    return spark.read.parquet(replay_to_files(spark, _reports(spark, folder), build, work))
+    stream = _reports(spark, folder, max_files_per_trigger)
+    out = replay_to_files(spark, stream, build, work,
+                          throttled=max_files_per_trigger is not None)
+    return spark.read.parquet(out)
 
 
 def stream_exit_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,7 +126,9 @@ def start_to_files(result: DataFrame, output_path: str, checkpoint_path: str,
     writer = (result.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))
     if fmt == "csv":
-        writer = writer.option("header", False)
+        writer = (writer.option("header", False)
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

@@ -94,3 +94,15 @@ def test_restart_from_checkpoint(spark, scratch):
 def test_marker_row_never_reaches_output(spark, scratch):
     got = replay(spark, scratch, BUILDS["exit_counts"], [GOLDEN], name="marker")
     assert got.where(F.col("first_time") > 10799).count() == 0
+
+
+def test_throttled_replay_of_a_folder(spark, scratch):
+    from laneflow.streaming.queries import replay_to_files
+    src = f"{scratch}/src"
+    write_batches(spark, src, [GOLDEN[:5], GOLDEN[5:11], GOLDEN[11:]])
+    stream = report_stream(spark, f"{src}/*", max_files_per_trigger=1)
+    out = replay_to_files(spark, stream, BUILDS["speeder_report"], f"{scratch}/work",
+                          throttled=True)
+    from laneflow.functions.time import BATCH
+    assert rows(spark.read.parquet(out)) == rows(
+        BUILDS["speeder_report"](reports_df(spark, GOLDEN), BATCH))
