@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneflow.functions.aggregates import truncated_avg
@@ -80,3 +80,26 @@ def approx_speed_quantiles(reports: DataFrame, accuracy: int = 10000,
     return grouped.select("xway", BATCH.window_start(window_seconds).alias("window_start"),
                           F.col("_q")[0].cast("int").alias("p50_spd"),
                           F.col("_q")[1].cast("int").alias("p90_spd"))
+
+
+def segment_slowdowns(reports: DataFrame, drop_mph: int = 20,
+                      window_seconds: int = HOUR) -> DataFrame:
+    """Segments whose truncated mean speed fell by at least ``drop_mph``
+    from one window to the next, per expressway and direction.
+
+    Compares each (xway, dir, seg) window with the window just before it;
+    a segment without reports in the previous window has nothing to compare.
+    The window function runs over one segment's windows at a time, a few
+    rows per segment and day, on the already aggregated statistics.
+    """
+    stats = segment_traffic_stats(reports, BATCH, window_seconds)
+    order = Window.partitionBy("xway", "dir", "seg").orderBy("window_start")
+    prev_start = F.lag("window_start").over(order)
+    prev_avg = F.lag("avg_spd").over(order)
+    compared = stats.select("xway", "dir", "seg", "window_start", "avg_spd", "report_count",
+                            prev_start.alias("_prev_start"), prev_avg.alias("prev_avg_spd"))
+    return (compared
+            .where((F.col("_prev_start") == F.col("window_start") - window_seconds)
+                   & (F.col("prev_avg_spd") - F.col("avg_spd") >= drop_mph))
+            .select("xway", "dir", "seg", "window_start", "prev_avg_spd", "avg_spd",
+                    "report_count"))

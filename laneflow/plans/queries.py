@@ -237,3 +237,12 @@ def segment_fastest_run(spark: SparkSession, folder: str) -> DataFrame:
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Exit-lane lines a zero-lateness hourly stream would drop as late."""
     return late.late_exit_lines(report_lines(spark, folder))
+
+
+# Standard drop in mean speed that flags a slowdown.
+SLOWDOWN_MPH = 20
+
+
+def segment_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments whose hourly mean speed fell by 20 mph or more from the hour before."""
+    return traffic.segment_slowdowns(position_reports(spark, folder), SLOWDOWN_MPH)

@@ -134,3 +134,20 @@ def test_audits_and_stats(spark, rs):
     expected = Counter((w * 3600, v, len({x for _, x in g}), min(g)[1], len(g))
                        for (w, v), g in multi.items() if len({x for _, x in g}) >= 2)
     assert rows(multi_xway_vehicle_hours(df)) == expected
+
+
+@SETTINGS
+@given(reports, st.integers(0, 40))
+def test_segment_slowdowns(spark, rs, drop):
+    from laneflow.operators.traffic import segment_slowdowns
+    df = reports_df(spark, rs).repartition(2)
+    groups = defaultdict(list)
+    for t, v, s, x, lane, d, seg, p in rs:
+        groups[(x, d, seg, floor_div(t, 3600))].append(s)
+    stats = {k: (trunc_div(sum(g), len(g)), len(g)) for k, g in groups.items()}
+    expected = Counter()
+    for (x, d, seg, w), (avg, n) in stats.items():
+        prev = stats.get((x, d, seg, w - 1))
+        if prev is not None and prev[0] - avg >= drop:
+            expected[(x, d, seg, w * 3600, prev[0], avg, n)] += 1
+    assert rows(segment_slowdowns(df, drop)) == expected
