@@ -2,7 +2,8 @@
 
 Defaults favour large inputs: adaptive execution re-plans joins and
 partition counts at run time, splits skewed shuffle partitions, and
-coalesces small ones.  Everything can be overridden.
+coalesces small ones; streaming state is kept in RocksDB with changelog
+checkpoints.  Everything can be overridden.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming window state lives in RocksDB on local disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 

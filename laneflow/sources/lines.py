@@ -127,3 +127,19 @@ def report_file_audit(lines: DataFrame) -> DataFrame:
                  F.bool_and(p.all_valid(EXIT_FIELDS)).alias("exit_run_ok"),
                  F.bool_and(p.all_valid(SPEEDER_FIELDS)).alias("speeder_run_ok"),
                  F.bool_and(p.all_valid(SEGMENT_FIELDS)).alias("segment_run_ok")))
+
+
+def guarded_reports(lines: DataFrame, fields=REPORT_FIELDS) -> DataFrame:
+    """Typed ``fields`` of every line; a line with any of them invalid raises.
+
+    Every output column carries the same guard (all needed fields valid), so
+    a bad line fails the query wherever its row is first used, even when a
+    later filter would have dropped it.  This is the single-pass form of the
+    check, for streams, where a separate validation pass is not possible.
+    """
+    split, p = _split(lines)
+    ok = p.all_valid(fields)
+    failure = F.raise_error(F.concat(F.lit("cannot parse report line: "), F.col("value")))
+    guarded = [F.when(ok, p.value(i)).otherwise(failure).cast("int").alias(FIELD_NAMES[i])
+               for i in fields]
+    return split.select(*guarded)

@@ -106,3 +106,42 @@ def test_throttled_replay_of_a_folder(spark, scratch):
     from laneflow.functions.time import BATCH
     assert rows(spark.read.parquet(out)) == rows(
         BUILDS["speeder_report"](reports_df(spark, GOLDEN), BATCH))
+
+
+def write_text(path, rows_):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write("".join(",".join(str(v) for v in r) + "\n" for r in rows_))
+
+
+def test_text_stream_jobs(spark, scratch):
+    from laneflow.sources.csv import read_csv_lines
+    from laneflow.streaming.jobs import start_exit_count_stream, start_segment_streams
+    write_text(f"{scratch}/in/a.csv", GOLDEN[:9])
+    write_text(f"{scratch}/in/b.csv", GOLDEN[9:])
+    marker = EndOfInput(spark, f"{scratch}/end", closed=True)
+    q = start_exit_count_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp",
+                                "10800 seconds", marker, available_now=True)
+    q.awaitTermination()
+    assert rows(read_csv_lines(spark, f"{scratch}/out")) == rows(spark.createDataFrame(
+        [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
+    markers = (EndOfInput(spark, f"{scratch}/e1", closed=True),
+               EndOfInput(spark, f"{scratch}/e2", closed=True))
+    qs = start_segment_streams(spark, f"{scratch}/in", f"{scratch}/speeds", f"{scratch}/fast",
+                               f"{scratch}/cp2", 11, "10800 seconds", markers, True)
+    for q in qs:
+        q.awaitTermination()
+    assert sum(rows(read_csv_lines(spark, f"{scratch}/fast")).values()) == 4
+
+
+def test_text_stream_fails_on_bad_line(spark, scratch):
+    from laneflow.streaming.jobs import start_exit_count_stream
+    write_text(f"{scratch}/in/a.csv", GOLDEN)
+    with open(f"{scratch}/in/b.csv", "w") as f:
+        # A made-up malformed line: the lane filter would drop it, the parse must not.
+        f.write("x,2,3,4,1,0,7,8\n")
+    q = start_exit_count_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp",
+                                available_now=True)
+    with pytest.raises(Exception) as failure:
+        q.awaitTermination()
+    assert "cannot parse report line: x,2,3,4,1,0,7,8" in str(failure.value)
