@@ -13,6 +13,8 @@ Run from a shell, for example::
         --time 1800 --startSegment 2 --endSegment 7 --output out
     python -m laneflow.plans.jobs segment --input reports.csv --segment 5 \\
         --output1 speeds --output2 fastest
+    python -m laneflow.plans.jobs ingest --input raw/ --reports reports \\
+        --quarantine quarantine
 """
 
 from __future__ import annotations
@@ -28,7 +30,14 @@ from laneflow.operators.segments import fastest_per_xway, vehicle_hours
 from laneflow.operators.speeders import speeder_report
 from laneflow.session import build_session
 from laneflow.sources.csv import write_csv
-from laneflow.sources.lines import EXIT_FIELDS, SEGMENT_FIELDS, SPEEDER_FIELDS, typed_lines
+from laneflow.sources.lines import (
+    EXIT_FIELDS,
+    SEGMENT_FIELDS,
+    SPEEDER_FIELDS,
+    typed_lines,
+    write_ingest,
+)
+from laneflow.sources.text import read_text_lines
 
 
 class UnparsableLine(ValueError):
@@ -125,6 +134,18 @@ def segment_job(spark: SparkSession, input_path: str, segment,
     return write_segment_outputs(reports, segment, speeds_path, fastest_path)
 
 
+def ingest_job(spark: SparkSession, input_path: str, reports_path: str,
+               quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load raw report files into a typed reports table and a quarantine.
+
+    Lines keep their file name and line number; lines whose fields 0 to 6
+    do not all parse go unchanged to the quarantine.  Returns both tables
+    read back.
+    """
+    write_ingest(read_text_lines(spark, input_path), reports_path, quarantine_path)
+    return spark.read.parquet(reports_path), spark.read.parquet(quarantine_path)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="laneflow.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -141,6 +162,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     sg.add_argument("--segment", required=True)
     sg.add_argument("--output1")
     sg.add_argument("--output2")
+    ig = sub.add_parser("ingest")
+    ig.add_argument("--input", required=True)
+    ig.add_argument("--reports", required=True)
+    ig.add_argument("--quarantine", required=True)
     args = parser.parse_args(argv)
     spark = build_session(f"laneflow-{args.job}")
     if args.job == "exit-counts":
@@ -148,8 +173,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "speeders":
         speeder_job(spark, args.input, args.speed, args.time, args.startSegment,
                     args.endSegment, args.output)
-    else:
+    elif args.job == "segment":
         segment_job(spark, args.input, args.segment, args.output1, args.output2)
+    else:
+        ingest_job(spark, args.input, args.reports, args.quarantine)
 
 
 if __name__ == "__main__":

@@ -96,3 +96,18 @@ def test_segment_job_two_outputs(spark, scratch):
     fastest = rows(read_csv_lines(spark, f"{scratch}/fastest"))
     assert sum(speeds.values()) == 7 and sum(fastest.values()) == 4
     assert not (fastest - speeds)
+
+
+def test_ingest_job_keeps_file_and_line(spark, scratch):
+    from laneflow.plans.jobs import ingest_job
+    write(f"{scratch}/raw/r1.csv", GOLDEN_TEXT)
+    # Made-up malformed lines: a header, a blank line and a bad vid.
+    write(f"{scratch}/raw/r2.csv", "time,vid,spd,xway,lane,dir,seg,pos\n\n5,x,1,1,1,1,1,1\n"
+          "7,1,2,3,4,0,5\n")
+    reports, quarantine = ingest_job(spark, f"{scratch}/raw", f"{scratch}/reports",
+                                     f"{scratch}/quarantine")
+    assert reports.count() == len(GOLDEN) + 1
+    assert rows(quarantine.select("file_name", "line_no")) == rows(spark.createDataFrame(
+        [("r2.csv", 1), ("r2.csv", 2), ("r2.csv", 3)], "file_name string, line_no int"))
+    last = reports.where("file_name = 'r2.csv'").first()
+    assert (last.line_no, last.time, last.seg, last.pos) == (4, 7, 5, None)
