@@ -69,3 +69,57 @@ def start_segment_streams(spark: SparkSession, input_dir: str, speeds_dir: str,
                               EventTimeBuckets(lateness, markers[1]))
     return (_start(speeds, speeds_dir, f"{checkpoint_dir}/speeds", available_now),
             _start(fastest, fastest_dir, f"{checkpoint_dir}/fastest", available_now))
+
+
+def main(argv=None) -> None:
+    """Start a report job over a folder of text files and run until stopped.
+
+    Example::
+
+        python -m laneflow.streaming.jobs exit-counts --input in/ --output out/ \\
+            --checkpoint cp/ --lateness "10 minutes"
+    """
+    import argparse
+
+    from laneflow.plans.jobs import require_int
+    from laneflow.session import build_session
+
+    parser = argparse.ArgumentParser(prog="laneflow.streaming.jobs")
+    sub = parser.add_subparsers(dest="job", required=True)
+    for name in ("exit-counts", "speeders", "segment"):
+        p = sub.add_parser(name)
+        p.add_argument("--input", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--lateness", default="0 seconds")
+        if name == "segment":
+            p.add_argument("--segment", required=True)
+            p.add_argument("--output1", required=True)
+            p.add_argument("--output2", required=True)
+        else:
+            p.add_argument("--output", required=True)
+        if name == "speeders":
+            for flag in ("--speed", "--time", "--startSegment", "--endSegment"):
+                p.add_argument(flag, required=True)
+    args = parser.parse_args(argv)
+    spark = build_session(f"laneflow-stream-{args.job}")
+    if args.job == "exit-counts":
+        queries = [start_exit_count_stream(spark, args.input, args.output, args.checkpoint,
+                                           args.lateness)]
+    elif args.job == "speeders":
+        queries = [start_speeder_stream(
+            spark, args.input, args.output, args.checkpoint, require_int("speed", args.speed),
+            require_int("time", args.time), require_int("startSegment", args.startSegment),
+            require_int("endSegment", args.endSegment), args.lateness)]
+    else:
+        queries = list(start_segment_streams(spark, args.input, args.output1, args.output2,
+                                             args.checkpoint,
+                                             require_int("segment", args.segment),
+                                             args.lateness))
+    spark.streams.awaitAnyTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+if __name__ == "__main__":
+    main()
