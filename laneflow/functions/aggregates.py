@@ -24,8 +24,21 @@ def _col(c: Column | str) -> Column:
 
 
 def truncated_avg(total: Column | str, count: Column | str) -> Column:
-    """``total / count`` rounded toward zero, as an int (SQL ``div``)."""
-    return F.call_function("div", _col(total), _col(count)).cast("int")
+    """``total / count`` rounded toward zero, as an int (SQL ``div``).
+
+    Null for an empty group (``count`` 0) instead of a division error.
+    """
+    return F.when(_col(count) != 0,
+                  F.call_function("div", _col(total), _col(count)).cast("int"))
+
+
+def only_when(active: Column | None, value: Column | str) -> Column:
+    """``value`` where ``active`` holds, else null; ``value`` if no condition.
+
+    Aggregates over ``only_when`` columns ignore inactive rows, which lets
+    one aggregation carry rows that must be counted elsewhere.
+    """
+    return _col(value) if active is None else F.when(active, _col(value))
 
 
 def pack_min_key(hi: Column | str, lo: Column | str) -> Column:

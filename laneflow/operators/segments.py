@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneflow.functions.aggregates import (
     fastest_of,
     first_by_time,
+    only_when,
     truncated_avg,
     unpack_hi,
     unpack_lo,
@@ -29,6 +30,21 @@ from laneflow.operators.filters import segment_reports
 HOUR = 3600
 
 
+def vehicle_hour_aggregates(active: Column | None = None) -> list[Column]:
+    """Buffers of the per-vehicle stage, over ``active`` rows; finish them
+    with :func:`vehicle_hour_columns`."""
+    return [first_by_time(only_when(active, "time"), only_when(active, "xway")).alias("_first"),
+            F.sum(only_when(active, "spd")).alias("_total"),
+            F.count(only_when(active, F.lit(1))).alias("_n")]
+
+
+def vehicle_hour_columns(by: Sequence[str] = ()) -> list[Column | str]:
+    """``by, w, vid, xway, avg_spd, first_time`` from the aggregate buffers."""
+    return [*by, BUCKET, "vid", unpack_lo("_first").alias("xway"),
+            truncated_avg("_total", "_n").alias("avg_spd"),
+            unpack_hi("_first").alias("first_time")]
+
+
 def vehicle_hours_of(rows: DataFrame, buckets=BATCH, by: Sequence[str] = (),
                      window_seconds: int = HOUR) -> DataFrame:
     """``by, w, vid, xway, avg_spd, first_time`` per (window, vid) of ``rows``.
@@ -37,12 +53,8 @@ def vehicle_hours_of(rows: DataFrame, buckets=BATCH, by: Sequence[str] = (),
     """
     rows = buckets.prepare(rows)
     grouped = (rows.groupBy(*by, buckets.key(window_seconds), "vid")
-               .agg(first_by_time("time", "xway").alias("_first"),
-                    F.sum("spd").alias("_total"),
-                    F.count(F.lit(1)).alias("_n")))
-    return grouped.select(*by, BUCKET, "vid", unpack_lo("_first").alias("xway"),
-                          truncated_avg("_total", "_n").alias("avg_spd"),
-                          unpack_hi("_first").alias("first_time"))
+               .agg(*vehicle_hour_aggregates()))
+    return grouped.select(*vehicle_hour_columns(by))
 
 
 def vehicle_hours(reports: DataFrame, segment, buckets=BATCH,

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneflow.functions.aggregates import id_list, truncated_avg
+from laneflow.functions.aggregates import id_list, only_when, truncated_avg
 from laneflow.functions.time import BATCH, BUCKET
 from laneflow.operators.filters import eastbound_range_reports
 
@@ -28,13 +28,19 @@ def _val(x: int | Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def vehicle_window_aggregates(active: Column | None = None) -> list[Column]:
+    """``first_time`` and truncated ``avg_spd`` of a group, over ``active`` rows."""
+    return [F.min(only_when(active, "time")).alias("first_time"),
+            truncated_avg(F.sum(only_when(active, "spd")),
+                          F.count(only_when(active, F.lit(1)))).alias("avg_spd")]
+
+
 def vehicle_windows(reports: DataFrame, window_seconds, start_segment, end_segment,
                     buckets=BATCH, by: Sequence[str] = ()) -> DataFrame:
     """Stage 1: ``by, w, vid, xway, first_time, avg_spd`` per vehicle window."""
     rows = buckets.prepare(eastbound_range_reports(reports, start_segment, end_segment, by))
     return (rows.groupBy(*by, buckets.key(window_seconds), "vid", "xway")
-            .agg(F.min("time").alias("first_time"),
-                 truncated_avg(F.sum("spd"), F.count(F.lit(1))).alias("avg_spd")))
+            .agg(*vehicle_window_aggregates()))
 
 
 def vehicle_xway_avg_speeds(reports: DataFrame, window_seconds, start_segment,
@@ -67,8 +73,14 @@ def speeder_report(reports: DataFrame, speed, window_seconds, start_segment,
     the vehicles on one expressway in one window, which the output format
     requires in full.
     """
-    fast = speeding_windows(reports, speed, window_seconds, start_segment, end_segment,
-                            buckets, by)
+    stage1 = vehicle_windows(reports, window_seconds, start_segment, end_segment, buckets, by)
+    return speeder_lists(stage1, speed, window_seconds, buckets, by)
+
+
+def speeder_lists(stage1: DataFrame, speed, window_seconds, buckets=BATCH,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Stage 2 of the speeder report from stage-1 vehicle windows."""
+    fast = stage1.where(F.col("avg_spd") > _val(speed))
     return (fast.groupBy(*by, buckets.rekey(window_seconds), "xway")
             .agg(F.min("first_time").alias("first_time"),
                  F.count(F.lit(1)).alias("vehicle_count"),
@@ -103,6 +115,6 @@ def speeder_frequency(reports: DataFrame, speed, window_seconds, start_segment,
             .select(*by, "vid", "xway", "speeding_windows", "top_avg_spd", "first_time"))
 
 
-__all__ = ["BUCKET", "speeder_frequency", "speeder_report", "speeder_share",
-           "speeding_vehicles", "speeding_windows", "vehicle_windows",
-           "vehicle_xway_avg_speeds"]
+__all__ = ["BUCKET", "speeder_frequency", "speeder_lists", "speeder_report",
+           "speeder_share", "speeding_vehicles", "speeding_windows",
+           "vehicle_window_aggregates", "vehicle_windows", "vehicle_xway_avg_speeds"]
