@@ -36,6 +36,15 @@ RUN_LATENESS = "10800 seconds"
 HOUR = 3600
 
 
+def replay_partitions(spark: SparkSession) -> int:
+    """State partitions for a bounded replay: one per core of the cluster.
+
+    Streaming state is not coalesced at run time the way batch shuffles are,
+    so a replay sizes its state stores to the cores that process them.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def replay_to_files(spark: SparkSession, stream: DataFrame,
                     build: Callable[[DataFrame, object], DataFrame], work: str,
                     lateness: str = RUN_LATENESS, fmt: str = "parquet",
@@ -53,7 +62,8 @@ def replay_to_files(spark: SparkSession, stream: DataFrame,
     out = f"{work}/out"
 
     def start():
-        return start_to_files(result, out, f"{work}/checkpoint", fmt)
+        return start_to_files(result, out, f"{work}/checkpoint", fmt,
+                              state_partitions=replay_partitions(spark))
 
     if throttled:
         run_to_end(start, marker)
@@ -127,7 +137,8 @@ def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT,
         marker = EndOfInput(spark, f"{work}/{name}/end", closed=True)
         result = build(_reports(spark, folder), EventTimeBuckets(lateness, marker))
         plans.append((name, result))
-    await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint")
+    await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint",
+                               state_partitions=replay_partitions(spark))
                 for name, result in plans])
     return (spark.read.parquet(f"{work}/speeds/out"),
             spark.read.parquet(f"{work}/fastest/out"))
@@ -166,7 +177,8 @@ def stream_speeder_reports_all_checks(spark: SparkSession, folder: str) -> DataF
                                      ["check_id", "speed", "window_seconds"])
     result = report.drop("speed", "window_seconds")
     out = f"{work}/out"
-    await_all(start_to_files(result, out, f"{work}/checkpoint"))
+    await_all(start_to_files(result, out, f"{work}/checkpoint",
+                             state_partitions=replay_partitions(spark)))
     return spark.read.parquet(out)
 
 

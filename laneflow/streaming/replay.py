@@ -121,8 +121,14 @@ class EndOfInput:
 
 def start_to_files(result: DataFrame, output_path: str, checkpoint_path: str,
                    fmt: str = "parquet", available_now: bool = True,
-                   query_name: str | None = None) -> StreamingQuery:
-    """Start ``result`` in append mode into a file sink with a checkpoint."""
+                   query_name: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``result`` in append mode into a file sink with a checkpoint.
+
+    ``state_partitions`` sets the shuffle partitions, and so the number of
+    state stores, that a new checkpoint records; a restarted query keeps the
+    number its checkpoint holds.  The session setting is left unchanged.
+    """
     writer = (result.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint_path).option("path", output_path))
     if fmt == "csv":
@@ -133,7 +139,15 @@ def start_to_files(result: DataFrame, output_path: str, checkpoint_path: str,
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = result.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def await_all(*queries: StreamingQuery) -> None:
