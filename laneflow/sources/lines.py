@@ -43,10 +43,13 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        scan_tasks = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan.
+        return lines
+    return lines.repartition(cores) if scan_tasks < cores else lines
 
 
 def line_checks(lines: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set for a local session if missing."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or configured or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):

@@ -57,7 +57,7 @@ def replay_to_files(spark: SparkSession, stream: DataFrame,
     window).  A throttled source spreads its input over several batches, so
     the marker is added only after a first run has consumed the input.
     """
-    marker = EndOfInput(spark, f"{work}/end", closed=not throttled)
+    marker = EndOfInput(spark, f"{work}/end" if throttled else None, closed=not throttled)
     result = build(stream, EventTimeBuckets(lateness, marker))
     out = f"{work}/out"
 
@@ -134,7 +134,7 @@ def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT,
     for name, build in (
             ("speeds", lambda s, b: segments.segment_avg_speeds(s, segment, b)),
             ("fastest", lambda s, b: segments.segment_fastest(s, segment, b))):
-        marker = EndOfInput(spark, f"{work}/{name}/end", closed=True)
+        marker = EndOfInput(spark, None, closed=True)
         result = build(_reports(spark, folder), EventTimeBuckets(lateness, marker))
         plans.append((name, result))
     await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint",
@@ -170,7 +170,7 @@ def stream_speeder_reports_all_checks(spark: SparkSession, folder: str) -> DataF
     """
     work = fresh_path(spark, "stream-speeder-reports-all-checks")
     paired = checks.pair_speed_checks(_reports(spark, folder), speed_checks(spark, folder))
-    marker = EndOfInput(spark, f"{work}/end", closed=True)
+    marker = EndOfInput(spark, None, closed=True)
     buckets = RowWindowBuckets("window_seconds", RUN_LATENESS, marker)
     report = speeders.speeder_report(paired, "speed", "window_seconds", "start_segment",
                                      "end_segment", buckets,

@@ -12,12 +12,14 @@ watermark for good.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from laneflow.sources.storage import shared_root
 from laneflow.sources.tables import REPORT_SCHEMA
 
 # Event time of the end-of-input marker: the largest 32-bit report time.
@@ -83,7 +85,8 @@ class EndOfInput:
 
     Called with the filtered stream, it returns a one-row parquet source
     with the same schema under ``folder``.  With ``closed=True`` (a finished
-    input) the row is written at once; otherwise the source stays empty until
+    input) the row is written at once, and with no ``folder`` it is shared by
+    every stream of the same schema under the shared root; otherwise the source stays empty until
     :meth:`close` is called, which lets a query start, stop and restart from
     its checkpoint with the same plan and only then be closed.  Closing after
     the input is exhausted matters when the source is rate-limited: a marker
@@ -93,14 +96,21 @@ class EndOfInput:
     valid.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, closed: bool = False):
+    def __init__(self, spark: SparkSession, folder: str | None, closed: bool = False):
+        if folder is None and not closed:
+            raise ValueError("a marker closed later needs its own folder")
         self.spark = spark
-        self.path = f"{folder.rstrip('/')}/marker"
+        self.path = None if folder is None else f"{folder.rstrip('/')}/marker"
         self.closed = closed
         self.schema: T.StructType | None = None
 
     def __call__(self, stream: DataFrame) -> DataFrame:
         self.schema = stream.schema
+        if self.path is None:
+            # A closed marker never changes, so streams of the same schema
+            # share one under the shared root instead of writing their own.
+            digest = hashlib.sha256(self.schema.json().encode()).hexdigest()[:24]
+            self.path = f"{shared_root(self.spark)}/laneflow/end-of-input/{digest}"
         if self.closed:
             self.close()
         else:
