@@ -23,3 +23,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The committed lines of a CSV output folder as ``line`` strings."""
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_trusted_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless report CSV read by Spark's CSV reader, failing on a bad row.
+
+    A fast path for files already known to be clean.  It is looser than the
+    strict line rules of ``laneflow.sources.lines``: it skips blank lines,
+    reads an empty field as null and tolerates spaces around numbers, so
+    untrusted input should go through the strict load instead.
+    """
+    from laneflow.sources.tables import REPORT_SCHEMA
+    return (spark.read.schema(REPORT_SCHEMA).option("header", False)
+            .option("mode", "FAILFAST").csv(path))

@@ -111,3 +111,14 @@ def test_ingest_job_keeps_file_and_line(spark, scratch):
         [("r2.csv", 1), ("r2.csv", 2), ("r2.csv", 3)], "file_name string, line_no int"))
     last = reports.where("file_name = 'r2.csv'").first()
     assert (last.line_no, last.time, last.seg, last.pos) == (4, 7, 5, None)
+
+
+def test_trusted_csv_reader(spark, scratch):
+    from laneflow.operators.exits import exit_counts
+    from laneflow.sources.csv import read_trusted_reports
+    src = write(f"{scratch}/golden.csv", GOLDEN_TEXT)
+    assert rows(exit_counts(read_trusted_reports(spark, src))) == rows(
+        exit_count_job(spark, src))
+    bad = write(f"{scratch}/bad/bad.csv", "x,2,3,4,4,0,7,8\n")
+    with pytest.raises(Exception):
+        read_trusted_reports(spark, bad).collect()
