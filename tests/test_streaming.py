@@ -1,10 +1,13 @@
 """Streaming plans equal batch on bounded input, restart cleanly, drop late rows."""
 
 import os
+import tempfile
 import time
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from laneflow.functions.time import EventTimeBuckets
@@ -145,3 +148,19 @@ def test_text_stream_fails_on_bad_line(spark, scratch):
     with pytest.raises(Exception) as failure:
         q.awaitTermination()
     assert "cannot parse report line: x,2,3,4,1,0,7,8" in str(failure.value)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10799), st.integers(0, 5), st.integers(0, 120),
+                          st.integers(0, 2), st.integers(0, 4), st.integers(0, 1),
+                          st.integers(4, 6), st.none()), min_size=1, max_size=80),
+       st.integers(1, 4), st.integers(0, 10 ** 6))
+def test_generated_stream_equals_batch(spark, rs, parts, salt):
+    from laneflow.functions.time import BATCH
+    rs = sorted(rs)
+    cuts = [len(rs) * i // parts for i in range(parts + 1)]
+    batches = [rs[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
+    work = tempfile.mkdtemp(prefix=f"gen-{salt}-")
+    for name in ("speeder_report", "segment_fastest"):
+        streamed = replay(spark, work, BUILDS[name], batches, name=name)
+        assert rows(streamed) == rows(BUILDS[name](reports_df(spark, rs), BATCH))
