@@ -1,8 +1,8 @@
 """Event-time buckets whose window length varies per row.
 
 ``window()`` needs a literal length, but an all-checks job evaluates many
-window lengths at once.  Here the bucket is the window's end as a timestamp,
-``timestamp_seconds((floor(time / len) + 1) * len)``, computed per row, and
+window lengths at once.  Here the bucket is the window's end as an event timestamp (shifted like
+every event time, see ``laneflow.functions.time``), computed per row, and
 that column itself carries the watermark.  A group closes once the watermark
 passes its window end, so append mode still emits each window once.  The
 watermark follows the largest window end seen rather than the largest event
@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneflow.functions.time import BUCKET
+from laneflow.functions.time import BUCKET, event_time, report_seconds
 
 
 class RowWindowBuckets:
@@ -35,8 +35,7 @@ class RowWindowBuckets:
             df = df.unionByName(self.end_marker(df))
         length = F.col(self.seconds_column).cast("long")
         end = (F.floor(F.col("time") / length) + 1) * length
-        return df.withColumn(BUCKET, F.timestamp_seconds(end)).withWatermark(
-            BUCKET, self.lateness)
+        return df.withColumn(BUCKET, event_time(end)).withWatermark(BUCKET, self.lateness)
 
     def key(self, seconds) -> Column:
         return F.col(BUCKET)
@@ -45,4 +44,4 @@ class RowWindowBuckets:
         return F.col(BUCKET)
 
     def window_start(self, seconds) -> Column:
-        return (F.unix_seconds(F.col(BUCKET)) - F.col(self.seconds_column)).cast("int")
+        return (report_seconds(F.col(BUCKET)) - F.col(self.seconds_column)).cast("int")

@@ -151,7 +151,7 @@ def test_text_stream_fails_on_bad_line(spark, scratch):
 
 
 @settings(max_examples=4, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 10799), st.integers(0, 5), st.integers(0, 120),
+@given(st.lists(st.tuples(st.integers(-8000, 10799), st.integers(0, 5), st.integers(0, 120),
                           st.integers(0, 2), st.integers(0, 4), st.integers(0, 1),
                           st.integers(4, 6), st.none()), min_size=1, max_size=80),
        st.integers(1, 4), st.integers(0, 10 ** 6))
@@ -164,3 +164,10 @@ def test_generated_stream_equals_batch(spark, rs, parts, salt):
     for name in ("speeder_report", "segment_fastest"):
         streamed = replay(spark, work, BUILDS[name], batches, name=name)
         assert rows(streamed) == rows(BUILDS[name](reports_df(spark, rs), BATCH))
+
+
+def test_reports_before_time_zero_are_not_late(spark, scratch):
+    batch = [exit_line(-7300), exit_line(-3601), exit_line(-3600), exit_line(-1), exit_line(0)]
+    got = replay(spark, scratch, BUILDS["exit_counts"], [batch], name="negative")
+    assert rows(got) == Counter([(-7300, 0, 4, 1), (-3601, 0, 4, 1), (-3600, 0, 4, 2),
+                                 (0, 0, 4, 1)])
