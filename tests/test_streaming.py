@@ -171,3 +171,29 @@ def test_reports_before_time_zero_are_not_late(spark, scratch):
     got = replay(spark, scratch, BUILDS["exit_counts"], [batch], name="negative")
     assert rows(got) == Counter([(-7300, 0, 4, 1), (-3601, 0, 4, 1), (-3600, 0, 4, 2),
                                  (0, 0, 4, 1)])
+
+
+def test_stream_pairs_long_stretches_by_range(spark, scratch):
+    from laneflow.functions.time import BATCH
+    from laneflow.operators import checks
+    from laneflow.streaming.buckets import RowWindowBuckets
+    checks_df = spark.createDataFrame([(1, 60, 60, 10, 12), (2, 0, 3600, 0, 99)],
+                                      "check_id bigint, speed int, window_seconds int, "
+                                      "start_segment int, end_segment int")
+    src = f"{scratch}/src"
+    write_batches(spark, src, [GOLDEN])
+    paired = checks.pair_speed_checks(report_stream(spark, f"{src}/*"), checks_df,
+                                      max_pairs=0)
+    marker = EndOfInput(spark, None, closed=True)
+    report = speeder_report(paired, "speed", "window_seconds", "start_segment",
+                            "end_segment", RowWindowBuckets("window_seconds", "10800 seconds",
+                                                            marker),
+                            ["check_id", "speed", "window_seconds"])
+    q = start_to_files(report.drop("speed", "window_seconds"), f"{scratch}/out",
+                       f"{scratch}/cp")
+    q.awaitTermination()
+    batch = checks.pair_speed_checks(reports_df(spark, GOLDEN), checks_df)
+    expected = speeder_report(batch, "speed", "window_seconds", "start_segment",
+                              "end_segment", BATCH, ["check_id", "speed", "window_seconds"])
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(
+        expected.drop("speed", "window_seconds"))

@@ -122,3 +122,14 @@ def test_trusted_csv_reader(spark, scratch):
     bad = write(f"{scratch}/bad/bad.csv", "x,2,3,4,4,0,7,8\n")
     with pytest.raises(Exception):
         read_trusted_reports(spark, bad).collect()
+
+
+def test_line_numbers_in_compressed_files(spark, scratch):
+    import gzip
+    os.makedirs(f"{scratch}/gz", exist_ok=True)
+    with gzip.open(f"{scratch}/gz/a.csv.gz", "wt") as f:
+        f.write("".join(f"{i},x\n" for i in range(1, 501)))
+    got = rows(read_text_lines(spark, f"{scratch}/gz"))
+    assert got == rows(spark.createDataFrame(
+        [("a.csv.gz", i, f"{i},x") for i in range(1, 501)],
+        "file_name string, line_no int, value string"))
