@@ -197,3 +197,19 @@ def test_stream_pairs_long_stretches_by_range(spark, scratch):
                               "end_segment", BATCH, ["check_id", "speed", "window_seconds"])
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(
         expected.drop("speed", "window_seconds"))
+
+
+def test_uncommitted_files_are_not_read(spark, scratch):
+    from laneflow.sources.csv import read_csv_lines
+    out = f"{scratch}/csv"
+    src = f"{scratch}/src"
+    write_batches(spark, src, [GOLDEN])
+    marker = EndOfInput(spark, None, closed=True)
+    result = exit_counts(report_stream(spark, f"{src}/*"), 3600,
+                         EventTimeBuckets("10800 seconds", marker))
+    start_to_files(result, out, f"{scratch}/cp", fmt="csv").awaitTermination()
+    # A made-up leftover file, as a failed batch attempt could leave behind.
+    with open(f"{out}/part-99999-leftover.csv", "w") as f:
+        f.write("1,2,3,4\n")
+    assert rows(read_csv_lines(spark, out)) == rows(spark.createDataFrame(
+        [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
