@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneflow.functions.time import BATCH
 from laneflow.operators.filters import EASTBOUND
+from laneflow.operators.speeders import speeder_lists, vehicle_windows
 
 MAX_BROADCAST_CHECKS = 10_000
 MAX_BROADCAST_PAIRS = 1_000_000
@@ -65,3 +67,24 @@ def pair_segment_checks(reports: DataFrame, checks: DataFrame,
     watched = checks.select("check_id", F.col("segment").alias("seg"))
     small = bounded_broadcast(watched, max_broadcast_rows)
     return reports.join(small if small is not None else watched, "seg")
+
+
+def speeder_reports_for_checks(reports: DataFrame, checks: DataFrame,
+                               max_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
+    """The speeder report for every check, tagged with ``check_id``.
+
+    Checks that share a window length and a stretch differ only in their
+    speed limit, and share the per-vehicle first stage.  That stage is
+    computed once per distinct (window length, stretch) and then handed to
+    each such check, so the reports are aggregated once per distinct stretch
+    rather than once per check.
+    """
+    stretch = ["window_seconds", "start_segment", "end_segment"]
+    stretches = checks.select(*stretch).distinct()
+    paired = pair_speed_checks(reports, stretches, max_pairs)
+    stage1 = vehicle_windows(paired, "window_seconds", "start_segment", "end_segment",
+                             BATCH, stretch)
+    limits = checks.select("check_id", "speed", *stretch)
+    small = bounded_broadcast(limits)
+    per_check = stage1.join(small if small is not None else limits, stretch)
+    return speeder_lists(per_check, "speed", "window_seconds", BATCH, ["check_id"])

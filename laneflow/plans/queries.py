@@ -90,12 +90,8 @@ def speeder_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def speeder_reports_all_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The speeder report for every parameter set in speed_checks, in one job."""
-    paired = checks.pair_speed_checks(position_reports(spark, folder),
-                                      speed_checks(spark, folder))
-    report = speeders.speeder_report(paired, "speed", "window_seconds", "start_segment",
-                                     "end_segment", BATCH,
-                                     ["check_id", "speed", "window_seconds"])
-    return report.drop("speed", "window_seconds")
+    return checks.speeder_reports_for_checks(position_reports(spark, folder),
+                                             speed_checks(spark, folder))
 
 
 # --- segment speeds --------------------------------------------------------

@@ -114,3 +114,18 @@ def test_bounded_broadcast_checks_size(spark):
     assert checks.bounded_broadcast(df, 5) is not None
     assert checks.bounded_broadcast(df, 4) is None
 
+
+
+def test_checks_sharing_a_stretch(spark):
+    from laneflow.operators.speeders import speeder_report as one_report
+    from tests.helpers import reports_df
+    from tests.test_golden import GOLDEN
+    golden = reports_df(spark, GOLDEN)
+    cks = spark.createDataFrame(
+        [(1, 60, 60, 10, 12), (2, 70, 60, 10, 12), (3, 0, 3600, 0, 99), (4, 60, 60, 12, 10)],
+        "check_id bigint, speed int, window_seconds int, start_segment int, end_segment int")
+    got = checks.speeder_reports_for_checks(golden, cks)
+    for c in cks.collect():
+        alone = one_report(golden, c.speed, c.window_seconds, c.start_segment, c.end_segment)
+        assert rows(got.where(F.col("check_id") == c.check_id).drop("check_id")) == rows(alone)
+    assert got.where("check_id = 4").count() == 0
