@@ -4,7 +4,8 @@ A parameter table (speed checks or watched segments) is paired with the
 reports it applies to, and the ordinary operators run with the parameters as
 columns and the check id as an extra grouping key.  The parameter side is
 broadcast only after its size is checked; beyond the bound the pairing falls
-back to a shuffle join.
+back to a shuffle join.  Speed checks that share a window length and a
+stretch share their per-vehicle first stage.
 """
 
 from __future__ import annotations
