@@ -27,8 +27,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 64
-SHARD_WORDS = 4_000_000
-SHARD_ROWS = 50_000
+SHARD_WORDS = 2_000_000
+SHARD_ROWS = 5_000
 SEED = 17
 
 
@@ -88,26 +88,28 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_no", "source_size", "source_rows", "target"))
 
 
-def _most_blocks(words: pd.Series) -> pd.Series:
-    return -(-words * MOST_REPEATS // BLOCK_WORDS)
+def _most_blocks(words: pd.Series, block: int) -> pd.Series:
+    return -(-words * MOST_REPEATS // block)
 
 
-def _blocks_per_source(sources: pd.DataFrame) -> pd.DataFrame:
+def _blocks_per_source(sources: pd.DataFrame, block: int) -> pd.DataFrame:
     sources = sources.sort_values("source_no", ignore_index=True)
-    seats = round(sources["target"].sum() / BLOCK_WORDS)
-    blocks = apportion(sources["target"], seats, _most_blocks(sources["source_size"]))
+    seats = round(sources["target"].sum() / block)
+    blocks = apportion(sources["target"], seats, _most_blocks(sources["source_size"], block))
     return pd.DataFrame({"source_no": sources["source_no"], "source_blocks": blocks})
 
 
-def _blocks_per_shard(shards: pd.DataFrame) -> pd.DataFrame:
+def _blocks_per_shard(shards: pd.DataFrame, block: int) -> pd.DataFrame:
     shards = shards.sort_values("shard", ignore_index=True)
-    blocks = apportion(shards["shard_size"], shards["source_blocks"].max(), _most_blocks(shards["shard_size"]))
+    most = _most_blocks(shards["shard_size"], block)
+    blocks = apportion(shards["shard_size"], shards["source_blocks"].max(), most)
     return pd.DataFrame({"source_no": shards["source_no"], "shard": shards["shard"],
                          "shard_size": shards["shard_size"], "blocks": blocks})
 
 
-def mix(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
-    """What the mix takes of every document.
+def mix(docs: DataFrame, keep_rows: bool = False, block: int = BLOCK_WORDS,
+        shard_words: int = SHARD_WORDS) -> DataFrame:
+    """What the mix takes of every document, in blocks of ``block`` words.
 
     Returns ``doc_id, size, source_size, target, taken`` and the word ranges
     taken, ``ranges`` (an array of ``begin, end``; a range per repetition).
@@ -116,7 +118,7 @@ def mix(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
     counted = docs.select("doc_id", "source", word_count("text").alias("size"))
     sizes = stored(counted, "mix-sizes")
     targets = stored(source_targets(sizes), "mix-targets")
-    parts = F.ceil(F.greatest(F.col("source_size") / SHARD_WORDS, F.col("source_rows") / SHARD_ROWS, F.lit(1.0)))
+    parts = F.ceil(F.greatest(F.col("source_size") / shard_words, F.col("source_rows") / SHARD_ROWS, F.lit(1.0)))
     shard = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), parts.cast("long"))
 
     def dealt(rows: DataFrame) -> DataFrame:
@@ -125,10 +127,12 @@ def mix(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
                 .withColumn("shard", shard).drop("target_source", "source_rows"))
 
     per_source = (targets.select("source_no", "source_size", "target").groupBy()
-                  .applyInPandas(_blocks_per_source, "source_no int, source_blocks long"))
+                  .applyInPandas(lambda rows: _blocks_per_source(rows, block),
+                                  "source_no int, source_blocks long"))
     per_shard = dealt(sizes).groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"))
     quotas = stored(per_shard.join(per_source, "source_no").groupBy("source_no")
-                    .applyInPandas(_blocks_per_shard, "source_no int, shard long, shard_size long, blocks long"),
+                    .applyInPandas(lambda rows: _blocks_per_shard(rows, block),
+                                   "source_no int, shard long, shard_size long, blocks long"),
                     "mix-quotas")
 
     rows = sizes
@@ -139,9 +143,9 @@ def mix(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
               .withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("begin", F.col("end") - F.col("size")))
     length = F.greatest("shard_size", F.lit(1))
-    quota = F.least(F.col("blocks") * BLOCK_WORDS, F.col("shard_size") * MOST_REPEATS)
+    quota = F.least(F.col("blocks") * block, F.col("shard_size") * MOST_REPEATS)
     rounds = F.floor(quota / length)
-    start = F.pmod(F.xxhash64("source_no", "shard", F.lit(SEED + 2)), F.ceil(length / BLOCK_WORDS)) * BLOCK_WORDS
+    start = F.pmod(F.xxhash64("source_no", "shard", F.lit(SEED + 2)), F.ceil(length / block)) * block
     placed = (placed.withColumn("rounds", rounds).withColumn("start", start)
               .withColumn("stop", F.col("start") + quota - F.col("rounds") * length))
 
@@ -159,13 +163,13 @@ def mix(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", "taken", "ranges", *["row"] * keep_rows))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: one row per range taken, with the columns of ``docs``.
 
     A document taken twice comes twice.  A document that is cut keeps the
     words of its range and the blanks between them.
     """
-    taken = mix(docs, keep_rows=True).select("size", "row", F.explode("ranges").alias("range"))
+    taken = mix(docs, keep_rows=True, block=block).select("size", "row", F.explode("ranges").alias("range"))
     begins_word = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
     pieces = F.split(F.regexp_replace(whole_text("row.text"), r"^[\x20\x09-\x0D]+", ""), begins_word)
     cut = F.array_join(F.slice(pieces, (F.col("range.begin") + 1).cast("int"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm import exact_dedup, language, mixing, quality_rules
+from laneflow.llm import (backoff, exact_dedup, language, licences, mixing, packing, quality_rules, similarity_join,
+                          toxicity, warc)
 from laneflow.sources.tables import read_table
 
 
@@ -43,3 +44,44 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder(4) == 2
     parsers = language.learn(docs.where(~held_out))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), parsers).drop("text")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document to be of good quality and to be toxic, and whether it is toxic."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    categories = ("quality", "toxic")
+    found = toxicity.predict(docs, toxicity.learn(docs, labels, categories), categories)
+    return found.select("doc_id", F.col("quality").alias("quality_probability"),
+                        F.col("toxic").alias("toxic_probability"), (F.col("toxic") > 0.5).alias("toxic"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back and return every capture.
+
+    The table has no capture times, so a page's id stands for the second in
+    which it was captured.
+    """
+    captured = F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 31)))
+    return warc.archived(read_table(spark, folder, "pages").withColumn("captured", captured))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences found in documents, one row each, with their passage."""
+    return licences.licences(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences made of all documents, one row per piece."""
+    return packing.pack(read_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of them is held out from learning."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _remainder(10) == 0)
+    scores = backoff.scores(docs, ~F.col("held_out"))
+    return scores.withColumn("held_out", _remainder(10) == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the size of its set of five-word runs and its group of similar texts."""
+    return similarity_join.similar_texts(read_table(spark, folder, "documents"))

@@ -20,8 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
 CHUNK_BYTES = 1 << 20
 
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(BLANKS.encode())] = False
+IS_WORD = np.ones(256, bool)
+IS_WORD[list(BLANKS.encode())] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -69,20 +69,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
-    """Cut all texts into words and give each word its key."""
+def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A key for each span of ``data``, equal for spans with the same bytes but for the case of A-Z."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_KEYS[data] * _powers_of(_BASE, len(data))[:len(data)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(data))[start]
+                 + (end - start).astype(np.uint64))
+
+
+def words(texts: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """Cut all texts into words and give each word its key.
+
+    ``is_word`` says for every byte whether it belongs to words.
+    """
     data, begins = text_bytes(texts)
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     joined = inside[1:] & inside[:-1]
     edges = begins[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     joined[edges - 1] = False
     start = np.flatnonzero(inside & ~np.concatenate(([False], joined))[:len(data)])
     end = np.flatnonzero(inside & ~np.concatenate((joined, [False]))[:len(data)]) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * _powers_of(_BASE, len(data))[:len(data)], out=sums[1:])
-    key = mixed((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(data))[start]
-                + (end - start).astype(np.uint64))
+    key = span_keys(data, start, end)
     first = np.searchsorted(start, begins)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(first, text, start, end, key)

@@ -22,12 +22,10 @@ def targets_by_resharing(sizes, weights=(5, 2, 1), share=1.5, limit=2):
         left = share * sum(sizes.values()) - sum(target.values())
 
 
-def test_mix_matches_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SHARD_WORDS", 3000)
-    monkeypatch.setattr(mixing, "BLOCK_WORDS", 8)
+def test_mix_matches_targets(spark):
     data = documents(n=300)
     df = spark.createDataFrame(data, SCHEMA)
-    got = {r.doc_id: r for r in mixing.mix(df).collect()}
+    got = {r.doc_id: r for r in mixing.mix(df, block=8, shard_words=3000).collect()}
     assert len(got) == len(data)
     sizes, taken = Counter(), Counter()
     for doc_id, text, _, source, _ in data:
@@ -41,16 +39,15 @@ def test_mix_matches_targets(spark, monkeypatch):
         assert got[doc_id].target == pytest.approx(expected[source])
     for source, target in expected.items():
         assert abs(taken[source] - target) <= 30
-    again = {r.doc_id: r for r in mixing.mix(df.repartition(5)).collect()}
+    again = {r.doc_id: r for r in mixing.mix(df.repartition(5), block=8, shard_words=3000).collect()}
     assert again == got
 
 
-def test_mixed_documents_hold_the_words_taken(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "BLOCK_WORDS", 8)
+def test_mixed_documents_hold_the_words_taken(spark):
     data = documents(n=100)
     df = spark.createDataFrame(data, SCHEMA).selectExpr("*", "1 as size", "'x' as row", "2 as shard")
-    taken = {r.doc_id: r.taken for r in mixing.mix(df).collect()}
-    out = mixing.mixed_documents(df)
+    taken = {r.doc_id: r.taken for r in mixing.mix(df, block=8).collect()}
+    out = mixing.mixed_documents(df, block=8)
     assert out.columns == df.columns
     texts = defaultdict(list)
     for row in out.collect():
