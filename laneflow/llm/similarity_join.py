@@ -11,13 +11,20 @@ The result is exact but for collisions of 64-bit keys, whatever the skew.
    with their position.  Runs that no other set has are dropped (``census``).
 3. Relations between sets save comparing all pairs of an index list.  A list's
    centre is the set in which the run comes first.  Every set is compared with
-   the centre that it shares most lists with, and linked sets share their
-   component, so that a large group of similar sets costs one comparison each.
-4. What is left are sets of different components in one list.  Pairs whose
-   positions or sizes rule them out are skipped.  The others are compared
-   through their centres: if set ``y`` differs from its centre in ``d`` runs and
-   the centre from ``z`` in ``e``, then ``y`` differs from ``z`` in ``e - d`` at
-   least.  Only pairs that this does not decide are compared run by run.
+   the centre that it shares most lists with, and moves on to a larger one if
+   its centre is close to that.  Linked sets share their
+   component, and only sets of different components matter from here on.
+4. Two sets with one centre are compared by what sets them apart from it: they
+   differ in as many runs as both do from the centre, less twice the
+   differences that they have in common.  So sets without any common difference
+   need no comparison, and a large group of similar sets costs one for each.
+5. Sets with different centres are judged by the distance of the centres: if
+   ``y`` and ``z`` differ from theirs in ``d`` and ``e`` runs, they differ from
+   each other in at least the centres' distance less ``d + e``.  Only pairs that
+   this does not decide are compared run by run.
+
+Entries of an index list are skipped by position: a run that comes early in one
+set and late in the other leaves too few runs to share.
 
 A null text has no words.  Repeated rows are linked by their equal sets; each
 gets a row.  An empty table gives an empty result.
@@ -50,6 +57,9 @@ BUCKET_RUNS = 2_000_000
 SETS = "doc_id long, n_shingles long, key long, slice int, counts binary"
 BLOCKS = "block string, keys binary, sizes binary, firsts binary, runs binary, n_runs long"
 POSTINGS = "run long, key long, n long, place long"
+COMPARED = "a long, b long, away long, apart array<long>"
+#: Sets belong to a centre if at most one run in so many of both is only in one of them.
+CLOSE = 3
 
 
 class Sets:
@@ -105,11 +115,12 @@ def _sets_and_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             keys = sets.keys()
             new = _new_sets(sets, keys, seen)
             cells = (sets.runs[new[sets.owner]] >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-            sketch += np.bincount(cells, minlength=len(sketch))
+            np.add.at(sketch, cells, 1)
             n = chunk.num_rows
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array(sets.size, pa.int64()), pa.array(keys, mask=sets.size == 0),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=["doc_id", "n_shingles", "key", "slice", "counts"])
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["doc_id", "n_shingles", "key", "slice", "counts"])
     if seen:
         slices = np.split(np.minimum(sketch, 65535).astype(np.uint16), SKETCH_SLICES)
         yield batch([[None, None, None, i, packed(part)] for i, part in enumerate(slices)], SETS)
@@ -193,7 +204,7 @@ def shared_runs(docs: DataFrame, sets: DataFrame, similar: int, block_runs: int,
     buckets = int((blocks.agg(F.sum("n_runs")).first()[0] or 0) // bucket_runs) + 1
     answered = answers(blocks.mapInArrow(_ask(buckets), REQUESTS))
     found = blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(_shared_runs(buckets), POSTINGS)
-    return stored(found, "shared-runs").distinct()
+    return stored(found, "shared-runs")
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,18 +218,17 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of runs that are in one set of a pair only."""
+    """The runs that only one set of a pair has: their number and, if the sets share half their runs, all of them."""
     for rows in batches:
-        away, last, a_runs = [], None, None
-        for a, a_set, b_set in zip(*(rows.column(name).to_pylist() for name in ("a", "a_runs", "b_runs"))):
+        pairs, last, a_runs = [], None, None
+        for a, b, a_set, b_set in zip(*(rows.column(name).to_pylist() for name in ("a", "b", "a_runs", "b_runs"))):
             if a != last:
                 last, a_runs = a, unpacked_keys(a_set)
             b_runs = unpacked_keys(b_set)
-            place = np.minimum(np.searchsorted(a_runs, b_runs), len(a_runs) - 1)
-            shared = int((a_runs[place] == b_runs).sum())
-            away.append(len(a_runs) + len(b_runs) - 2 * shared)
-        yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(away, pa.int64())],
-                                         names=["a", "b", "away"])
+            apart = np.setxor1d(a_runs, b_runs, assume_unique=True).astype(np.int64)
+            near = CLOSE * len(apart) <= len(a_runs) + len(b_runs)
+            pairs.append([a, b, len(apart), apart.tolist() if near else None])
+        yield batch(pairs, COMPARED)
 
 
 class SimilarityJoin:
@@ -227,67 +237,115 @@ class SimilarityJoin:
     def __init__(self, docs: DataFrame, similar: int = SIMILAR, block_runs: int = BLOCK_RUNS,
                  bucket_runs: int = BUCKET_RUNS):
         self.similar = similar
-        docs = docs.select("doc_id", "text")
-        rows = stored(docs.mapInArrow(_sets_and_sketch, SETS), "run-sets")
+        self.docs = docs.select("doc_id", "text")
+        rows = stored(self.docs.mapInArrow(_sets_and_sketch, SETS), "run-sets")
         #: Per text: ``doc_id, n_shingles, key``.
         self.sets = rows.where("slice is null").select("doc_id", "n_shingles", "key")
-        self.shared = stored(shared_runs(docs, rows, similar, block_runs, bucket_runs), "index")
-        compared = self.shared.select("key").distinct()
-        texts = stored(self.sets.join(compared, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-                       .select("doc_id").distinct(), "texts-to-compare")
-        whole = docs.join(texts, "doc_id", "left_semi").select("text").mapInArrow(_whole_sets, "key long, runs binary")
-        self.whole = stored(whole.dropDuplicates(["key"]), "whole-sets")
+        filled = self.sets.where("key is not null")
+        self.first = stored(filled.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+        copies = filled.select("doc_id").join(self.first.select("doc_id"), "doc_id", "left_anti")
+        distinct = self.docs.join(stored(copies.distinct(), "copies"), "doc_id", "left_anti")
+        self.index = shared_runs(distinct, rows, similar, block_runs, bucket_runs)
 
     def most_away(self, sizes: Column) -> Column:
         """Runs that two linked sets of these sizes together can differ in."""
         return sizes * (100 - self.similar) / (100 + self.similar)
 
+    def least_shared(self, sizes: Column) -> Column:
+        """Runs that two linked sets of these sizes together must share."""
+        return sizes * self.similar / (100 + self.similar)
+
+    def least_lists(self, sizes: Column, larger: Column) -> Column:
+        """Index lists that two linked sets must share: all runs but the first ones of the larger can be outside."""
+        return self.least_shared(sizes) - F.ceil(larger * self.similar / 100) + 1
+
     def compared(self, pairs: DataFrame) -> DataFrame:
-        """``a, b`` with ``away``, the number of runs that only one of them has."""
-        a = self.whole.select(F.col("key").alias("a"), F.col("runs").alias("a_runs"))
-        b = self.whole.select(F.col("key").alias("b"), F.col("runs").alias("b_runs"))
+        """``a, b`` with ``away``, the number of runs that only one has, and ``apart``, those runs of close pairs."""
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = stored(self.first.join(keys, "key").select("doc_id").distinct(), "texts-to-compare")
+        whole = (self.docs.join(texts, "doc_id", "left_semi").select("text")
+                 .mapInArrow(_whole_sets, "key long, runs binary").dropDuplicates(["key"]))
+        whole = stored(whole, "whole-sets")
+        a = whole.select(F.col("key").alias("a"), F.col("runs").alias("a_runs"))
+        b = whole.select(F.col("key").alias("b"), F.col("runs").alias("b_runs"))
         both = pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "b", "a_runs", "b_runs")
-        return stored(both.mapInArrow(_differences, "a long, b long, away long"), "compared-sets")
+        return stored(both.mapInArrow(_differences, COMPARED), "compared-sets")
 
     def to_centres(self) -> DataFrame:
-        """Each set of the index compared with the centre that it shares most runs with."""
-        centres = self.shared.groupBy("run").agg(F.min(F.struct("place", "key", "n")).alias("centre"))
-        near = (self.shared.join(centres, "run").where(F.col("key") != F.col("centre.key"))
-                .groupBy("key", "n", F.col("centre.key").alias("centre"), F.col("centre.n").alias("centre_n"))
+        """Each set of the index compared with the centre that it shares most lists with."""
+        centres = self.index.groupBy("run").agg(F.min(F.struct("place", "key", "n")).alias("centre"))
+        n, other, sizes = F.col("n"), F.col("centre.n"), F.col("n") + F.col("centre.n")
+        reachable = (F.least("place", "centre.place") + F.least(n - F.col("place"), other - F.col("centre.place")))
+        near = (self.index.join(centres, "run")
+                .where((F.col("key") != F.col("centre.key")) & (reachable >= self.least_shared(sizes)))
+                .groupBy("key", "n", F.col("centre.key").alias("centre"), other.alias("centre_n"))
                 .agg(F.count("*").alias("lists"))
+                .where(F.col("lists") >= self.least_lists(n + F.col("centre_n"), F.greatest("n", "centre_n")))
                 .groupBy("key", "n").agg(F.max(F.struct("lists", "centre", "centre_n")).alias("best")))
-        pairs = stored(near.select(F.col("best.centre").alias("a"), F.col("key").alias("b"),
-                                   (F.col("n") + F.col("best.centre_n")).alias("sizes")), "sets-and-centres")
-        return self.compared(pairs).join(pairs, ["a", "b"])
-
-    def members(self, links: DataFrame, own: DataFrame) -> DataFrame:
+        pairs = stored(near.select(F.col("best.centre").alias("a"), F.col("key").alias("b"), n,
+                                   (n + F.col("best.centre_n")).alias("sizes")), "sets-and-centres")
+        return stored(self.compared(pairs).join(pairs, ["a", "b"]), "centres")
+
+    def to_larger_centres(self, members: DataFrame) -> DataFrame:
+        """Members of a centre that is close to one with more members, compared with that one."""
+        close = self.compared(stored(self.centre_pairs(members), "centre-pairs")).where("apart is not null")
+        crowds = members.groupBy("centre").agg(F.count("*").alias("members"))
+        a = crowds.select(F.col("centre").alias("a"), F.struct("members", F.col("centre").alias("key")).alias("one"))
+        b = a.select(F.col("a").alias("b"), F.col("one").alias("other"))
+        moves = (close.join(a, "a").join(b, "b").groupBy(F.least("one", "other")["key"].alias("centre"))
+                 .agg(F.max(F.greatest("one", "other"))["key"].alias("a")))
+        larger = members.select(F.col("key").alias("a"), F.col("n").alias("larger_n"))
+        pairs = stored(members.join(moves, "centre").join(larger, "a").where("a <> key").select(
+            "a", F.col("key").alias("b"), "n", (F.col("n") + F.col("larger_n")).alias("sizes")), "sets-and-centres")
+        return stored(self.compared(pairs).join(pairs, ["a", "b"]), "larger-centres")
+
+    def linked(self, compared: DataFrame) -> DataFrame:
+        """Links ``a, b`` among compared pairs with their ``sizes``."""
+        return compared.where(F.col("away") <= self.most_away(F.col("sizes"))).select("a", "b")
+
+    def members(self, close: DataFrame, links: DataFrame) -> DataFrame:
         """Per set of the index: ``key, n, component, centre`` and how far it is ``away`` from its centre."""
-        near = own.select(F.col("b").alias("key"), F.col("a").alias("centre"), "away")
-        return stored(self.shared.select("key", "n").distinct()
-                      .join(components(links), "key", "left").join(near, "key", "left")
+        linked = components(links)
+        close = close.select(F.col("b").alias("key"), F.col("a").alias("centre"), "away")
+        return stored(self.index.select("key", "n").distinct().join(linked, "key", "left").join(close, "key", "left")
                       .select("key", "n", F.coalesce("component", "key").alias("component"),
                               F.coalesce("centre", "key").alias("centre"), F.coalesce("away", F.lit(0)).alias("away")),
                       "members")
 
+    def around_one_centre(self, members: DataFrame, close: DataFrame) -> DataFrame:
+        """Links of sets with the same centre, from their common differences."""
+        apart = close.select(F.col("b").alias("key"), F.explode("apart").alias("run"))
+        x = apart.join(members, "key").select("centre", "run", F.struct("key", "n", "component", "away").alias("x"))
+        y = x.withColumnRenamed("x", "y")
+        sizes = F.col("x.n") + F.col("y.n")
+        return (x.join(y, ["centre", "run"])
+                .where((F.col("x.component") != F.col("y.component")) & (F.col("x.key") < F.col("y.key")))
+                .groupBy("x", "y").agg(F.count("*").alias("common"))
+                .where(F.col("x.away") + F.col("y.away") - 2 * F.col("common") <= self.most_away(sizes))
+                .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
+
     def centre_pairs(self, members: DataFrame) -> DataFrame:
         """Centres of different components whose members may link, from the blocks of each index list.
 
-        A block holds the postings of one centre's members in one list, with the
-        range of their sizes and their first place.  Two blocks are skipped if
-        even their best members could not share enough.
+        A block holds one centre's members in one list, with the range of their
+        sizes and positions.  Two blocks are skipped if even their best members
+        could not share enough.
         """
-        blocks = (self.shared.join(members.drop("n"), "key").groupBy("run", "component", "centre")
-                  .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("place")).alias("left")))
-        several = blocks.groupBy("run").agg(F.min("component").alias("one"), F.max("component").alias("other"))
-        blocks = stored(blocks.join(several.where("one <> other").select("run"), "run"), "index-blocks")
+        blocks = (self.index.join(members.drop("n"), "key").groupBy("run", "component", "centre")
+                  .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"),
+                       F.max(F.col("n") - F.col("place")).alias("left")))
+        blocks = stored(blocks, "index-blocks")
         a, b = blocks.alias("a"), blocks.alias("b")
-        needed = (F.col("a.least") + F.col("b.least")) * self.similar / (100 + self.similar)
+        sizes, larger = F.col("a.least") + F.col("b.least"), F.greatest("a.most", "b.most")
         return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.centre") < F.col("b.centre"))
                        & (F.col("a.component") != F.col("b.component"))
-                       & (F.least("a.left", "b.left") >= needed)
+                       & (F.least("a.place", "b.place") + F.least("a.left", "b.left") >= self.least_shared(sizes))
                        & (100 * F.col("a.most") >= self.similar * F.col("b.least"))
                        & (100 * F.col("b.most") >= self.similar * F.col("a.least")))
-                .select(F.col("a.centre").alias("a"), F.col("b.centre").alias("b")).distinct())
+                .groupBy(F.col("a.centre").alias("a"), F.col("b.centre").alias("b"))
+                .agg(F.countDistinct("a.run").alias("lists"), F.min(sizes).alias("sizes"),
+                     F.max(larger).alias("larger"))
+                .where(F.col("lists") >= self.least_lists(F.col("sizes"), F.col("larger"))).select("a", "b"))
 
     def undecided(self, members: DataFrame, centres: DataFrame) -> DataFrame:
         """Pairs of members that may link, judged by how far their centres are apart."""
@@ -303,12 +361,18 @@ class SimilarityJoin:
     def links(self) -> DataFrame:
         """Links ``a, b`` that connect the sets of every component."""
         near = self.to_centres()
-        own = near.where(F.col("away") <= self.most_away(F.col("sizes")))
-        members = self.members(own, own)
-        centres = self.compared(stored(self.centre_pairs(members), "centres"))
+        close, links = near.where("apart is not null"), self.linked(near)
+        members = self.members(close, links)
+        larger = self.to_larger_centres(members)
+        moved = larger.where("apart is not null")
+        close = stored(close.join(moved, "b", "left_anti").unionByName(moved), "close-sets")
+        links = links.unionByName(self.linked(larger))
+        members = self.members(close, links)
+        around = stored(self.around_one_centre(members, close), "links-around-centres")
+        centres = self.compared(stored(self.centre_pairs(members), "centre-pairs"))
         pairs = self.undecided(members, centres)
-        found = self.compared(pairs).join(pairs, ["a", "b"]).where(F.col("away") <= self.most_away(F.col("sizes")))
-        return own.select("a", "b").unionByName(found.select("a", "b"))
+        across = self.linked(self.compared(pairs).join(pairs, ["a", "b"]))
+        return links.unionByName(around).unionByName(across)
 
 
 def similar_texts(docs: DataFrame, similar: int = SIMILAR, **sizes: int) -> DataFrame:
