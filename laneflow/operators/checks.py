@@ -27,18 +27,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CHECKS) -> Da
     return F.broadcast(df) if n <= max_rows else None
 
 
+def _in_blocks(checks: DataFrame) -> DataFrame:
+    """Each check with the ``_level, _block`` of the aligned blocks that cover its stretch.
+
+    A block of level ``k`` holds ``2**k`` segments.  A stretch of any length
+    needs two blocks per level at most, and no segment lies in two of them.
+    """
+    first = F.expr("shiftright(cast(start_segment as bigint) + shiftleft(1L, _level) - 1, _level)")
+    end = F.expr("shiftright(cast(end_segment as bigint) + 1, _level)")
+    blocks = F.array(F.when((first < end) & (first % 2 != 0), first),
+                     F.when((first < end) & (end % 2 != 0), end - 1))
+    return (checks.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(32))))
+            .withColumn("_block", F.explode(F.array_compact(blocks))))
+
+
 def pair_speed_checks(reports: DataFrame, checks: DataFrame,
-                      max_pairs: int = MAX_BROADCAST_PAIRS,
-                      max_broadcast_rows: int = MAX_BROADCAST_CHECKS) -> DataFrame:
+                      max_pairs: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """Eastbound reports paired with every check whose stretch holds their segment.
 
-    Each check's stretch is expanded into (check, segment) pairs and joined
-    on the segment, so every report meets only the checks that cover it.
-    When the stretches add up to at most ``max_pairs`` segments the pairs
-    table is broadcast (its size is known from the checks alone, and this
-    works for a stream too).  Longer stretches are clipped to the segments
-    the reports actually use and joined with a shuffle.  A check whose start
-    is above its end pairs with nothing.
+    When the stretches add up to at most ``max_pairs`` segments, the table of
+    (check, segment) pairs is broadcast.  Longer ones are covered with aligned
+    blocks of segments, and a report meets a check in the one block that holds
+    its segment.  Both are equality joins and work for streams too.  A check
+    whose start is above its end pairs with nothing.
     """
     east = reports.where(F.col("dir") == EASTBOUND)
     valid = checks.where(F.col("start_segment") <= F.col("end_segment"))
@@ -47,19 +58,11 @@ def pair_speed_checks(reports: DataFrame, checks: DataFrame,
     if total <= max_pairs:
         pairs = valid.withColumn("seg", F.explode(F.sequence("start_segment", "end_segment")))
         return east.join(F.broadcast(pairs), "seg")
-    if reports.isStreaming:
-        small = bounded_broadcast(valid, max_broadcast_rows)
-        if small is None:
-            raise ValueError("speed checks too long and too many to pair with a stream")
-        return east.join(small, F.col("seg").between(F.col("start_segment"),
-                                                     F.col("end_segment")))
-    bounds = east.agg(F.min("seg").alias("lo"), F.max("seg").alias("hi")).first()
-    if bounds["lo"] is None:
-        return east.join(valid, F.lit(False))
-    lo_seg = F.greatest(F.col("start_segment"), F.lit(bounds["lo"]))
-    hi_seg = F.least(F.col("end_segment"), F.lit(bounds["hi"]))
-    pairs = valid.where(lo_seg <= hi_seg).withColumn("seg", F.explode(F.sequence(lo_seg, hi_seg)))
-    return east.join(pairs, "seg")
+    covers = _in_blocks(valid)
+    levels = sorted(row[0] for row in covers.select("_level").distinct().collect())
+    placed = (east.withColumn("_level", F.explode(F.array(*map(F.lit, levels))))
+              .withColumn("_block", F.expr("shiftright(cast(seg as bigint), _level)")))
+    return placed.join(covers, ["_level", "_block"]).drop("_level", "_block")
 
 
 def pair_segment_checks(reports: DataFrame, checks: DataFrame,

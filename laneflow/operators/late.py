@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from laneflow.operators.filters import EXIT_LANE
 from laneflow.sources.lines import EXIT_FIELDS, typed_lines
+from laneflow.sources.storage import stored
 
 HOUR = 3600
 
@@ -25,10 +26,10 @@ HOUR = 3600
 def late_exit_lines(lines: DataFrame, window_seconds: int = HOUR,
                     chunk_lines: int = 1 << 16) -> DataFrame:
     """``file_name, line_no, time`` of every late taking-part line."""
-    parts = (typed_lines(lines, EXIT_FIELDS)
-             .where(F.col("ok") & (F.col("lane") == EXIT_LANE))
-             .select("file_name", "line_no", "time",
-                     F.floor(F.col("line_no") / chunk_lines).alias("_chunk")))
+    parts = stored(typed_lines(lines, EXIT_FIELDS)
+                   .where(F.col("ok") & (F.col("lane") == EXIT_LANE))
+                   .select("file_name", "line_no", "time",
+                           F.floor(F.col("line_no") / chunk_lines).alias("_chunk")), "exit-lines")
     chunk_max = parts.groupBy("file_name", "_chunk").agg(F.max("time").alias("_chunk_max"))
     earlier_chunks = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from laneflow.functions.time import BATCH
 from laneflow.operators import audits, checks, exits, filters, late, segments, speeders, traffic
 from laneflow.plans import runs
 from laneflow.sources import lines as line_ops
+from laneflow.sources.storage import fresh_path
 from laneflow.sources.tables import (
     position_reports,
     report_lines,
@@ -190,8 +191,8 @@ def report_line_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines loaded as typed reports; unparsable lines left out."""
-    return line_ops.accepted_reports(report_lines(spark, folder))
+    """Raw lines written as typed reports, and unparsable ones to a quarantine; returns the reports."""
+    return line_ops.ingested(report_lines(spark, folder), fresh_path(spark, "report-ingest"))[0]
 
 
 def report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def report_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingested_exit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly exit counts per file from the lines the typed load accepts."""
-    accepted = line_ops.accepted_reports(report_lines(spark, folder))
+    accepted, _ = line_ops.ingested(report_lines(spark, folder), fresh_path(spark, "report-ingest"))
     return exits.exit_counts(accepted, by=["file_name"])
 
 
@@ -222,12 +223,12 @@ def speeder_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_speeds_run(spark: SparkSession, folder: str) -> DataFrame:
     """The segment job's averages, run once per raw file."""
-    return runs.segment_speeds_per_run(report_lines(spark, folder), SEGMENT)
+    return runs.segment_outputs_per_run(report_lines(spark, folder), SEGMENT)[0]
 
 
 def segment_fastest_run(spark: SparkSession, folder: str) -> DataFrame:
     """The segment job's fastest vehicles, run once per raw file."""
-    return runs.segment_fastest_per_run(report_lines(spark, folder), SEGMENT)
+    return runs.segment_outputs_per_run(report_lines(spark, folder), SEGMENT)[1]
 
 
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,13 +99,12 @@ def segment_hours_per_run(lines: DataFrame, segment: int) -> DataFrame:
         stage, lambda groups: groups.select(*vehicle_hour_columns(BY_FILE)))
 
 
-def segment_speeds_per_run(lines: DataFrame, segment: int) -> DataFrame:
-    """``file_name, vid, xway, avg_spd`` of passing runs."""
-    return segment_hours_per_run(lines, segment).select("file_name", "vid", "xway", "avg_spd")
+def segment_outputs_per_run(lines: DataFrame, segment: int) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of passing runs from one shared stage, each ``file_name, vid, xway, avg_spd``.
 
-
-def segment_fastest_per_run(lines: DataFrame, segment: int) -> DataFrame:
-    """``file_name, vid, xway, avg_spd``: fastest per (hour, xway), per passing run."""
+    The first has every vehicle's hourly average, the second the fastest
+    vehicle per hour and expressway.
+    """
     hours = segment_hours_per_run(lines, segment)
-    return fastest_per_xway(hours, BATCH, BY_FILE).select("file_name", "vid", "xway",
-                                                          "avg_spd")
+    columns = ["file_name", "vid", "xway", "avg_spd"]
+    return hours.select(columns), fastest_per_xway(hours, BATCH, BY_FILE).select(columns)

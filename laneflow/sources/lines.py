@@ -33,28 +33,9 @@ def _split(lines: DataFrame) -> tuple[DataFrame, FieldParser]:
     return lines.withColumn(_PIECES, line_fields("value")), FieldParser(F.col(_PIECES))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Parsing is CPU-bound, and a table stored as a few large row groups is
-    read by a few tasks; a round-robin repartition lets every core parse.
-    A large input already has many more scan tasks than cores and is left
-    as it is, so no shuffle is added at scale.
-    """
-    if lines.isStreaming:
-        return lines
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        scan_tasks = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the scan.
-        return lines
-    return lines.repartition(cores) if scan_tasks < cores else lines
-
-
 def line_checks(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, exit_ok, speeder_ok, segment_ok`` per line."""
-    split, p = _split(spread_for_parsing(lines))
+    split, p = _split(lines)
     return split.select("file_name", "line_no",
                         p.all_valid(EXIT_FIELDS).alias("exit_ok"),
                         p.all_valid(SPEEDER_FIELDS).alias("speeder_ok"),
@@ -73,7 +54,7 @@ def typed_lines(lines: DataFrame, fields=REPORT_FIELDS, keep_value: bool = False
     field test; it does not push a filter on generated columns through the
     generator, so each line is parsed exactly once.
     """
-    split, p = _split(spread_for_parsing(lines))
+    split, p = _split(lines)
     keep = [c for c in ("file_name", "line_no") if c in lines.columns]
     if keep_value:
         keep.append("value")
@@ -106,6 +87,21 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return ingest_report_lines(lines)[1]
 
 
+def ingested(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write all lines to a new table and return its (typed reports, quarantined lines).
+
+    One job parses every line once and files it under ``accepted=true`` or
+    ``accepted=false``; each side reads only its own files.
+    """
+    parsed = typed_lines(lines, REPORT_FIELDS, keep_value=True)
+    kept = parsed.select("file_name", "line_no", *FIELD_NAMES, F.when(~F.col("ok"), F.col("value")).alias("value"),
+                         F.col("ok").alias("accepted"))
+    kept.write.partitionBy("accepted").parquet(path)
+    table = lines.sparkSession.read.schema(kept.schema).parquet(path)
+    return (table.where("accepted").select("file_name", "line_no", *FIELD_NAMES),
+            table.where("not accepted").select("file_name", "line_no", "value"))
+
+
 def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Write the typed reports and the quarantine as two new parquet tables.
 
@@ -123,7 +119,7 @@ def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> N
 
 def report_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: line count, rejected lines and whether each job's run passes."""
-    split, p = _split(spread_for_parsing(lines))
+    split, p = _split(lines)
     return (split.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count_if(~p.all_valid(REPORT_FIELDS)).alias("rejected_lines"),

@@ -5,10 +5,8 @@ window lengths at once.  Here the bucket is the window's end as an event timesta
 every event time, see ``laneflow.functions.time``), computed per row, and
 that column itself carries the watermark.  A group closes once the watermark
 passes its window end, so append mode still emits each window once.  The
-watermark follows the largest window end seen rather than the largest event
-time, so windows close up to one window length earlier than with
-``window()``; with a lateness allowance of at least one window length no
-report is dropped for it.
+largest window end seen is ahead of the largest event time by up to the longest
+window, so the watermark is held back by that length besides the lateness.
 """
 
 from __future__ import annotations
@@ -24,10 +22,10 @@ from laneflow.functions.time import BUCKET, event_time, report_seconds
 class RowWindowBuckets:
     streaming = True
 
-    def __init__(self, seconds_column: str, lateness: str = "0 seconds",
+    def __init__(self, seconds_column: str, longest_seconds: int, lateness: str = "0 seconds",
                  end_marker: Callable[[DataFrame], DataFrame] | None = None):
         self.seconds_column = seconds_column
-        self.lateness = lateness
+        self.lateness = f"{lateness} {longest_seconds} seconds"
         self.end_marker = end_marker
 
     def prepare(self, df: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Every function takes ``(spark, folder)``, reads ``position_reports`` (or
 ``report_lines``) from ``folder`` as a file stream, runs the streaming plan
 with a fresh checkpoint under the shared root until all available input is
 processed, closes every window with an end-of-input marker, and returns the
-committed sink output read back as a batch DataFrame.  The table is read
-without a rate limit, so all of it forms the first micro-batch.  The lateness
+committed sink output read back as a batch DataFrame.  Each micro-batch reads
+at most ``BATCH_BYTES`` of files, so a replay saves its progress.  The lateness
 allowance is three hours, the length of a run, so no report is late.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laneflow.functions.time import EventTimeBuckets
 from laneflow.operators import checks, exits, segments, speeders, traffic
@@ -34,6 +35,8 @@ from laneflow.streaming.replay import (
 # Lateness allowance: the three-hour span of a run.
 RUN_LATENESS = "10800 seconds"
 HOUR = 3600
+# Most input bytes of one micro-batch.
+BATCH_BYTES = 64 << 30
 
 
 def replay_partitions(spark: SparkSession) -> int:
@@ -47,50 +50,30 @@ def replay_partitions(spark: SparkSession) -> int:
 
 def replay_to_files(spark: SparkSession, stream: DataFrame,
                     build: Callable[[DataFrame, object], DataFrame], work: str,
-                    lateness: str = RUN_LATENESS, fmt: str = "parquet",
-                    throttled: bool = False) -> str:
+                    fmt: str = "parquet", buckets: Callable = EventTimeBuckets) -> str:
     """Run ``build(stream, buckets)`` to the end of input; return the sink path.
 
-    An unthrottled source delivers all available input in the first
-    micro-batch, so the end-of-input marker can be present from the start:
-    one run of two micro-batches (the data, then the closing of every
-    window).  A throttled source spreads its input over several batches, so
-    the marker is added only after a first run has consumed the input.
+    A first run consumes the input in bounded micro-batches; the marker is
+    written only then, and a second run closes the windows left open.
     """
-    marker = EndOfInput(spark, f"{work}/end" if throttled else None, closed=not throttled)
-    result = build(stream, EventTimeBuckets(lateness, marker))
+    marker = EndOfInput(spark, f"{work}/end")
+    result = build(stream, buckets(RUN_LATENESS, marker))
     out = f"{work}/out"
-
-    def start():
-        return start_to_files(result, out, f"{work}/checkpoint", fmt,
-                              state_partitions=replay_partitions(spark))
-
-    if throttled:
-        run_to_end(start, marker)
-    else:
-        await_all(start())
+    run_to_end(lambda: start_to_files(result, out, f"{work}/checkpoint", fmt,
+                                      state_partitions=replay_partitions(spark)), marker)
     return out
 
 
-def _reports(spark: SparkSession, folder: str,
-             max_files_per_trigger: int | None = None) -> DataFrame:
+def _reports(spark: SparkSession, folder: str) -> DataFrame:
     return report_stream(spark, table_path(folder, "position_reports"),
-                         max_files_per_trigger=max_files_per_trigger)
+                         max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _replay(spark: SparkSession, folder: str, name: str,
-            build: Callable[[DataFrame, object], DataFrame],
-            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the reports table through ``build``.
-
-    ``max_files_per_trigger`` bounds each micro-batch for a very large
-    table; the end-of-input marker then follows the last batch.
-    """
-    work = fresh_path(spark, name)
-    stream = _reports(spark, folder, max_files_per_trigger)
-    out = replay_to_files(spark, stream, build, work,
-                          throttled=max_files_per_trigger is not None)
-    return spark.read.parquet(out)
+            build: Callable[[DataFrame, object], DataFrame]) -> DataFrame:
+    """Replay the reports table through ``build``."""
+    return spark.read.parquet(replay_to_files(spark, _reports(spark, folder), build,
+                                              fresh_path(spark, name)))
 
 
 def stream_exit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,16 +113,20 @@ def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT,
     per-vehicle state.  Returns both committed outputs.
     """
     work = fresh_path(spark, "stream-segment")
-    plans = []
-    for name, build in (
-            ("speeds", lambda s, b: segments.segment_avg_speeds(s, segment, b)),
-            ("fastest", lambda s, b: segments.segment_fastest(s, segment, b))):
-        marker = EndOfInput(spark, None, closed=True)
-        result = build(_reports(spark, folder), EventTimeBuckets(lateness, marker))
-        plans.append((name, result))
-    await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint",
-                               state_partitions=replay_partitions(spark))
-                for name, result in plans])
+    outputs = {"speeds": segments.segment_avg_speeds, "fastest": segments.segment_fastest}
+    markers = {name: EndOfInput(spark, f"{work}/{name}/end") for name in outputs}
+    results = {name: build(_reports(spark, folder), segment, EventTimeBuckets(lateness, markers[name]))
+               for name, build in outputs.items()}
+
+    def run() -> None:
+        await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint",
+                                   state_partitions=replay_partitions(spark))
+                    for name, result in results.items()])
+
+    run()
+    for marker in markers.values():
+        marker.close()
+    run()
     return (spark.read.parquet(f"{work}/speeds/out"),
             spark.read.parquet(f"{work}/fastest/out"))
 
@@ -168,17 +155,19 @@ def stream_speeder_reports_all_checks(spark: SparkSession, folder: str) -> DataF
     size check); window lengths differ per check, so buckets are computed
     per row.
     """
-    work = fresh_path(spark, "stream-speeder-reports-all-checks")
-    paired = checks.pair_speed_checks(_reports(spark, folder), speed_checks(spark, folder))
-    marker = EndOfInput(spark, None, closed=True)
-    buckets = RowWindowBuckets("window_seconds", RUN_LATENESS, marker)
-    report = speeders.speeder_report(paired, "speed", "window_seconds", "start_segment",
-                                     "end_segment", buckets,
-                                     ["check_id", "speed", "window_seconds"])
-    result = report.drop("speed", "window_seconds")
-    out = f"{work}/out"
-    await_all(start_to_files(result, out, f"{work}/checkpoint",
-                             state_partitions=replay_partitions(spark)))
+    limits = speed_checks(spark, folder)
+    longest = limits.agg(F.max("window_seconds")).first()[0] or 0
+    paired = checks.pair_speed_checks(_reports(spark, folder), limits)
+
+    def build(stream: DataFrame, buckets: RowWindowBuckets) -> DataFrame:
+        report = speeders.speeder_report(stream, "speed", "window_seconds", "start_segment",
+                                         "end_segment", buckets,
+                                         ["check_id", "speed", "window_seconds"])
+        return report.drop("speed", "window_seconds")
+
+    out = replay_to_files(
+        spark, paired, build, fresh_path(spark, "stream-speeder-reports-all-checks"),
+        buckets=lambda lateness, marker: RowWindowBuckets("window_seconds", longest, lateness, marker))
     return spark.read.parquet(out)
 
 

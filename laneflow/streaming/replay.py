@@ -12,14 +12,12 @@ watermark for good.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from laneflow.sources.storage import shared_root
 from laneflow.sources.tables import REPORT_SCHEMA
 
 # Event time of the end-of-input marker: the largest 32-bit report time.
@@ -32,9 +30,10 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a writer has committed its output at ``path``; leftovers of an unfinished one do not count."""
+    fs, hpath = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -55,9 +54,15 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def report_stream(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files at ``path`` read as a stream, oldest file first."""
+                  max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files at ``path`` read as a stream, oldest file first.
+
+    Each micro-batch takes whole files up to one of the limits.
+    """
     reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
@@ -79,45 +84,30 @@ class EndOfInput:
     """The end-of-input marker stream for a filtered stream.
 
     Called with the filtered stream, it returns a one-row parquet source
-    with the same schema under ``folder``.  With ``closed=True`` (a finished
-    input) the row is written at once, and with no ``folder`` it is shared by
-    every stream of the same schema under the shared root; otherwise the source stays empty until
-    :meth:`close` is called, which lets a query start, stop and restart from
-    its checkpoint with the same plan and only then be closed.  Closing after
-    the input is exhausted matters when the source is rate-limited: a marker
-    present from the start would be read in the first micro-batch and make
-    every later report late.  Numeric
-    columns other than ``time`` hold 1, which keeps per-row window lengths
-    valid.
+    with the same schema under ``folder``, which belongs to one replay alone.
+    The source stays empty until :meth:`close` is called, which lets a query
+    start, stop and restart from its checkpoint with the same plan and only
+    then be closed.  A marker present from the start would be read in the
+    first micro-batch and make every later report late.  Numeric columns other
+    than ``time`` hold 1, which keeps per-row window lengths valid.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, closed: bool = False):
-        if folder is None and not closed:
-            raise ValueError("a marker closed later needs its own folder")
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = None if folder is None else f"{folder.rstrip('/')}/marker"
-        self.closed = closed
+        self.path = f"{folder.rstrip('/')}/marker"
         self.schema: T.StructType | None = None
 
     def __call__(self, stream: DataFrame) -> DataFrame:
         self.schema = stream.schema
-        if self.path is None:
-            # A closed marker never changes, so streams of the same schema
-            # share one under the shared root instead of writing their own.
-            digest = hashlib.sha256(self.schema.json().encode()).hexdigest()[:24]
-            self.path = f"{shared_root(self.spark)}/laneflow/end-of-input/{digest}"
-        if self.closed:
-            self.close()
-        else:
-            fs, hpath = _fs(self.spark, self.path)
-            fs.mkdirs(hpath)
+        fs, hpath = _fs(self.spark, self.path)
+        fs.mkdirs(hpath)
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def close(self) -> None:
         """Write the marker row; later micro-batches close every window."""
         if self.schema is None:
             raise RuntimeError("the marker stream has not been built yet")
-        if _has_files(self.spark, self.path):
+        if _is_written(self.spark, self.path):
             return
         row = tuple(_marker_value(f) for f in self.schema.fields)
         self.spark.createDataFrame([row], self.schema).coalesce(1).write.mode(

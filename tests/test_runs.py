@@ -7,8 +7,7 @@ from hypothesis import strategies as st
 
 from laneflow.plans.runs import (
     exit_counts_per_run,
-    segment_fastest_per_run,
-    segment_speeds_per_run,
+    segment_outputs_per_run,
     speeder_report_per_run,
 )
 from tests.helpers import rows
@@ -105,5 +104,6 @@ def test_runs_against_python(spark, data):
     assert rows(speeder_report_per_run(df, 40, 1800, 4, 5)) == brute_speeder_runs(
         data, 40, 1800, 4, 5)
     speeds, fastest = brute_segment_runs(data, 5)
-    assert rows(segment_speeds_per_run(df, 5)) == speeds
-    assert rows(segment_fastest_per_run(df, 5)) == fastest
+    got_speeds, got_fastest = segment_outputs_per_run(df, 5)
+    assert rows(got_speeds) == speeds
+    assert rows(got_fastest) == fastest

@@ -14,7 +14,13 @@ from laneflow.functions.time import EventTimeBuckets
 from laneflow.operators.exits import exit_counts
 from laneflow.operators.segments import segment_avg_speeds, segment_fastest
 from laneflow.operators.speeders import speeder_report
-from laneflow.streaming.replay import EndOfInput, report_stream, run_to_end, start_to_files
+from laneflow.streaming.replay import (
+    EndOfInput,
+    await_all,
+    report_stream,
+    run_to_end,
+    start_to_files,
+)
 from tests.helpers import reports_df, rows
 from tests.test_golden import GOLDEN
 
@@ -104,8 +110,9 @@ def test_throttled_replay_of_a_folder(spark, scratch):
     src = f"{scratch}/src"
     write_batches(spark, src, [GOLDEN[:5], GOLDEN[5:11], GOLDEN[11:]])
     stream = report_stream(spark, f"{src}/*", max_files_per_trigger=1)
-    out = replay_to_files(spark, stream, BUILDS["speeder_report"], f"{scratch}/work",
-                          throttled=True)
+    # A made-up leftover of a writer that died, where the marker will be written.
+    os.makedirs(f"{scratch}/work/end/marker/_temporary/0")
+    out = replay_to_files(spark, stream, BUILDS["speeder_report"], f"{scratch}/work")
     from laneflow.functions.time import BATCH
     assert rows(spark.read.parquet(out)) == rows(
         BUILDS["speeder_report"](reports_df(spark, GOLDEN), BATCH))
@@ -122,18 +129,19 @@ def test_text_stream_jobs(spark, scratch):
     from laneflow.streaming.jobs import start_exit_count_stream, start_segment_streams
     write_text(f"{scratch}/in/a.csv", GOLDEN[:9])
     write_text(f"{scratch}/in/b.csv", GOLDEN[9:])
-    marker = EndOfInput(spark, f"{scratch}/end", closed=True)
-    q = start_exit_count_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp",
-                                "10800 seconds", marker, available_now=True)
-    q.awaitTermination()
+    marker = EndOfInput(spark, f"{scratch}/end")
+    run_to_end(lambda: start_exit_count_stream(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", "10800 seconds", marker,
+        available_now=True), marker)
     assert rows(read_csv_lines(spark, f"{scratch}/out")) == rows(spark.createDataFrame(
         [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
-    markers = (EndOfInput(spark, f"{scratch}/e1", closed=True),
-               EndOfInput(spark, f"{scratch}/e2", closed=True))
-    qs = start_segment_streams(spark, f"{scratch}/in", f"{scratch}/speeds", f"{scratch}/fast",
-                               f"{scratch}/cp2", 11, "10800 seconds", markers, True)
-    for q in qs:
-        q.awaitTermination()
+    markers = (EndOfInput(spark, f"{scratch}/e1"), EndOfInput(spark, f"{scratch}/e2"))
+    for last in (False, True):
+        await_all(*start_segment_streams(
+            spark, f"{scratch}/in", f"{scratch}/speeds", f"{scratch}/fast", f"{scratch}/cp2", 11,
+            "10800 seconds", markers, True))
+        for marker in markers:
+            marker.close()
     assert sum(rows(read_csv_lines(spark, f"{scratch}/fast")).values()) == 4
 
 
@@ -173,30 +181,29 @@ def test_reports_before_time_zero_are_not_late(spark, scratch):
                                  (0, 0, 4, 1)])
 
 
-def test_stream_pairs_long_stretches_by_range(spark, scratch):
+@pytest.mark.parametrize("max_pairs", [0, 1_000_000])
+def test_checks_with_mixed_windows_lose_no_report(spark, scratch, max_pairs):
     from laneflow.functions.time import BATCH
     from laneflow.operators import checks
     from laneflow.streaming.buckets import RowWindowBuckets
-    checks_df = spark.createDataFrame([(1, 60, 60, 10, 12), (2, 0, 3600, 0, 99)],
+    checks_df = spark.createDataFrame([(1, 0, 60, 10, 12), (2, 0, 3600, 0, 99), (3, 0, 60, 7, 5)],
                                       "check_id bigint, speed int, window_seconds int, "
                                       "start_segment int, end_segment int")
-    src = f"{scratch}/src"
-    write_batches(spark, src, [GOLDEN])
-    paired = checks.pair_speed_checks(report_stream(spark, f"{src}/*"), checks_df,
-                                      max_pairs=0)
-    marker = EndOfInput(spark, None, closed=True)
-    report = speeder_report(paired, "speed", "window_seconds", "start_segment",
-                            "end_segment", RowWindowBuckets("window_seconds", "10800 seconds",
-                                                            marker),
-                            ["check_id", "speed", "window_seconds"])
-    q = start_to_files(report.drop("speed", "window_seconds"), f"{scratch}/out",
-                       f"{scratch}/cp")
-    q.awaitTermination()
-    batch = checks.pair_speed_checks(reports_df(spark, GOLDEN), checks_df)
-    expected = speeder_report(batch, "speed", "window_seconds", "start_segment",
-                              "end_segment", BATCH, ["check_id", "speed", "window_seconds"])
-    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(
-        expected.drop("speed", "window_seconds"))
+    reports = [(t, t % 7, 50, 0, 1, 0, t // 30 % 15, None) for t in range(0, 7200, 30)]
+    write_batches(spark, f"{scratch}/src", [reports[i:i + 20] for i in range(0, 240, 20)])
+    stream = report_stream(spark, f"{scratch}/src/*", max_files_per_trigger=1)
+    marker = EndOfInput(spark, f"{scratch}/end")
+
+    def report(paired, buckets):
+        return speeder_report(paired, "speed", "window_seconds", "start_segment", "end_segment",
+                              buckets, ["check_id", "speed", "window_seconds"])
+
+    result = report(checks.pair_speed_checks(stream, checks_df, max_pairs),
+                    RowWindowBuckets("window_seconds", 3600, "60 seconds", marker))
+    run_to_end(lambda: start_to_files(result, f"{scratch}/out", f"{scratch}/cp"), marker)
+    expected = report(checks.pair_speed_checks(reports_df(spark, reports), checks_df), BATCH)
+    assert expected.count() > 30
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(expected)
 
 
 def test_uncommitted_files_are_not_read(spark, scratch):
@@ -204,12 +211,21 @@ def test_uncommitted_files_are_not_read(spark, scratch):
     out = f"{scratch}/csv"
     src = f"{scratch}/src"
     write_batches(spark, src, [GOLDEN])
-    marker = EndOfInput(spark, None, closed=True)
+    marker = EndOfInput(spark, f"{scratch}/end")
     result = exit_counts(report_stream(spark, f"{src}/*"), 3600,
                          EventTimeBuckets("10800 seconds", marker))
-    start_to_files(result, out, f"{scratch}/cp", fmt="csv").awaitTermination()
+    run_to_end(lambda: start_to_files(result, out, f"{scratch}/cp", fmt="csv"), marker)
     # A made-up leftover file, as a failed batch attempt could leave behind.
     with open(f"{out}/part-99999-leftover.csv", "w") as f:
         f.write("1,2,3,4\n")
     assert rows(read_csv_lines(spark, out)) == rows(spark.createDataFrame(
         [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
+
+
+def test_queries_read_bounded_batches(spark, scratch, monkeypatch):
+    from laneflow.functions.time import BATCH
+    from laneflow.streaming import queries
+    monkeypatch.setattr(queries, "BATCH_BYTES", 1)
+    reports = reports_df(spark, GOLDEN * 3).repartition(4)
+    reports.write.parquet(f"{scratch}/position_reports.parquet")
+    assert rows(queries.stream_exit_counts(spark, scratch)) == rows(exit_counts(reports, 3600, BATCH))
