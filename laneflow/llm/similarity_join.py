@@ -51,8 +51,8 @@ SIMILAR = 80
 #: Cells of the sketch that orders runs; each knows about how often its runs occur.
 SKETCH_BITS = 22
 SKETCH_SLICES = 64
-BLOCK_RUNS = 1_000_000
-BUCKET_RUNS = 2_000_000
+BLOCK_RUNS = 500_000
+BUCKET_RUNS = 1_000_000
 
 SETS = "doc_id long, n_shingles long, key long, slice int, counts binary"
 BLOCKS = "block string, keys binary, sizes binary, firsts binary, runs binary, n_runs long"
@@ -108,7 +108,7 @@ def _new_sets(sets: Sets, keys: np.ndarray, seen: set[int]) -> np.ndarray:
 
 def _sets_and_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and key of every text's set; at the end, how often the runs of each cell occurred."""
-    sketch, seen = np.zeros(1 << SKETCH_BITS, np.int64), set()
+    sketch, seen = np.zeros(1 << SKETCH_BITS, np.int32), set()
     for rows in batches:
         for chunk in text_chunks(rows, "text"):
             sets = Sets(chunk.column("text"))
@@ -331,14 +331,14 @@ class SimilarityJoin:
         sizes and positions.  Two blocks are skipped if even their best members
         could not share enough.
         """
-        blocks = (self.index.join(members.drop("n"), "key").groupBy("run", "component", "centre")
-                  .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"),
+        blocks = (self.index.join(members.drop("n"), "key").groupBy("run", "centre")
+                  .agg(F.min("component").alias("one"), F.max("component").alias("other"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"),
                        F.max(F.col("n") - F.col("place")).alias("left")))
         blocks = stored(blocks, "index-blocks")
         a, b = blocks.alias("a"), blocks.alias("b")
         sizes, larger = F.col("a.least") + F.col("b.least"), F.greatest("a.most", "b.most")
         return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.centre") < F.col("b.centre"))
-                       & (F.col("a.component") != F.col("b.component"))
+                       & ((F.col("a.one") != F.col("b.other")) | (F.col("a.other") != F.col("b.one")))
                        & (F.least("a.place", "b.place") + F.least("a.left", "b.left") >= self.least_shared(sizes))
                        & (100 * F.col("a.most") >= self.similar * F.col("b.least"))
                        & (100 * F.col("b.most") >= self.similar * F.col("a.least")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = "\x20\x09\x0a\x0b\x0c\x0d"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(BLANKS.encode())] = False
