@@ -23,8 +23,9 @@ The result is exact but for collisions of 64-bit keys, whatever the skew.
    each other in at least the centres' distance less ``d + e``.  Only pairs that
    this does not decide are compared run by run.
 
-Entries of an index list are skipped by position: a run that comes early in one
-set and late in the other leaves too few runs to share.
+Entries of an index list are skipped by position: all that two sets share comes
+at or after the first run that they share, so the first of their common lists
+leave enough runs in both.  Later lists need no look.
 
 A null text has no words.  Repeated rows are linked by their equal sets; each
 gets a row.  An empty table gives an empty result.
@@ -60,6 +61,8 @@ POSTINGS = "run long, key long, n long, place long"
 COMPARED = "a long, b long, away long, apart array<long>"
 #: Sets belong to a centre if at most one run in so many of both is only in one of them.
 CLOSE = 3
+#: Index lists are skipped where two sets have too few runs left, give or take this share of both sizes.
+SPARE = 0.01
 
 
 class Sets:
@@ -329,23 +332,25 @@ class SimilarityJoin:
 
         A block holds one centre's members in one list, with the range of their
         sizes and positions.  Two blocks are skipped if even their best members
-        could not share enough.
+        have fewer runs left than they must share, less ``SPARE``.  Linked sets
+        meet in their first common list and in one more for every spare run.
         """
         blocks = (self.index.join(members.drop("n"), "key").groupBy("run", "centre")
-                  .agg(F.min("component").alias("one"), F.max("component").alias("other"), F.min("n").alias("least"), F.max("n").alias("most"), F.max("place").alias("place"),
-                       F.max(F.col("n") - F.col("place")).alias("left")))
+                  .agg(F.min("component").alias("one"), F.max("component").alias("other"), F.min("n").alias("least"),
+                       F.max("n").alias("most"), F.max(F.col("n") - F.col("place")).alias("left")))
         blocks = stored(blocks, "index-blocks")
         a, b = blocks.alias("a"), blocks.alias("b")
         sizes, larger = F.col("a.least") + F.col("b.least"), F.greatest("a.most", "b.most")
         return (a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.centre") < F.col("b.centre"))
                        & ((F.col("a.one") != F.col("b.other")) | (F.col("a.other") != F.col("b.one")))
-                       & (F.least("a.place", "b.place") + F.least("a.left", "b.left") >= self.least_shared(sizes))
+                       & (F.least("a.left", "b.left") >= self.least_shared(sizes) - SPARE * sizes)
                        & (100 * F.col("a.most") >= self.similar * F.col("b.least"))
                        & (100 * F.col("b.most") >= self.similar * F.col("a.least")))
                 .groupBy(F.col("a.centre").alias("a"), F.col("b.centre").alias("b"))
                 .agg(F.countDistinct("a.run").alias("lists"), F.min(sizes).alias("sizes"),
                      F.max(larger).alias("larger"))
-                .where(F.col("lists") >= self.least_lists(F.col("sizes"), F.col("larger"))).select("a", "b"))
+                .where(F.col("lists") >= F.least(self.least_lists(F.col("sizes"), F.col("larger")),
+                                                 F.floor(SPARE * F.col("sizes")) + 1)).select("a", "b"))
 
     def undecided(self, members: DataFrame, centres: DataFrame) -> DataFrame:
         """Pairs of members that may link, judged by how far their centres are apart."""
