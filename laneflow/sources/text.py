@@ -9,19 +9,32 @@ counts is prefix-summed per file to get each split's first line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _name_below(path: str) -> Column:
+    """The file's path below ``path``, or below its part without wildcards."""
+    fixed = re.split(r"[*?\[{]", path)[0]
+    root = path.rstrip("/") + "/" if fixed == path else fixed[:fixed.rfind("/") + 1]
+    root = F.lit(root.replace("%", "%25").replace(" ", "%20"))
+    file = F.col("_metadata.file_path")
+    below = F.substr(file, F.position(root, file) + F.length(root))
+    return F.when(F.contains(file, root), below).otherwise(F.col("_metadata.file_name"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` for every line of the files at ``path``.
 
-    ``file_name`` is the base name of the file, ``line_no`` counts from 1 and
-    a blank line is the empty string.
+    ``file_name`` is the file's path below the folder read, so that equal names
+    in different folders stay apart.  ``line_no`` counts from 1 and a blank line
+    is the empty string.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        _name_below(path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         "value")

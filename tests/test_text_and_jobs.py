@@ -133,3 +133,11 @@ def test_line_numbers_in_compressed_files(spark, scratch):
     assert got == rows(spark.createDataFrame(
         [("a.csv.gz", i, f"{i},x") for i in range(1, 501)],
         "file_name string, line_no int, value string"))
+
+
+def test_same_file_names_in_two_folders_stay_apart(spark, tmp_path):
+    for folder in ("north", "south"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text("1\n2\n")
+    got = read_text_lines(spark, f"{tmp_path}/*").select("file_name", "line_no").collect()
+    assert sorted(map(tuple, got)) == [("north/a.csv", 1), ("north/a.csv", 2), ("south/a.csv", 1), ("south/a.csv", 2)]
