@@ -14,10 +14,11 @@ The result is exact but for collisions of 64-bit keys, whatever the skew.
    the centre that it shares most lists with, and moves on to a larger one if
    its centre is close to that.  Linked sets share their
    component, and only sets of different components matter from here on.
-4. Two sets with one centre are compared by what sets them apart from it: they
+4. Two sets with one centre are judged by what sets them apart from it: they
    differ in as many runs as both do from the centre, less twice the
-   differences that they have in common.  So sets without any common difference
-   need no comparison, and a large group of similar sets costs one for each.
+   differences that they have in common.  So sets with too few common
+   differences need no comparison, and a large group of similar sets costs
+   about one for each.
 5. Sets with different centres are judged by the distance of the centres: if
    ``y`` and ``z`` differ from theirs in ``d`` and ``e`` runs, they differ from
    each other in at least the centres' distance less ``d + e``.  Only pairs that
@@ -38,7 +39,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneflow.llm.census import (REQUESTS, answers, batch, packed, packed_keys, requests, totals, unpacked,
@@ -316,16 +317,29 @@ class SimilarityJoin:
                       "members")
 
     def around_one_centre(self, members: DataFrame, close: DataFrame) -> DataFrame:
-        """Links of sets with the same centre, from their common differences."""
-        apart = close.select(F.col("b").alias("key"), F.explode("apart").alias("run"))
-        x = apart.join(members, "key").select("centre", "run", F.struct("key", "n", "component", "away").alias("x"))
+        """Pairs of sets with the same centre that may link, from their common differences.
+
+        Differences are put in order, those that few sets have first.  Two sets
+        have all common differences at or after the first one, so pairs are
+        skipped where too few are left from there on.  What a set has of its own
+        comes first, so most sets that only lack the same runs of the centre
+        never meet.
+        """
+        apart = (close.select(F.col("b").alias("key"), F.explode("apart").alias("run"))
+                 .join(members.select("key", "n", "component", "centre", "away"), "key"))
+        spread = apart.groupBy("centre", "run").agg(F.count("*").alias("sets"))
+        in_order = Window.partitionBy("key").orderBy("sets", "run")
+        x = (apart.join(spread, ["centre", "run"])
+             .withColumn("left", F.col("away") - F.row_number().over(in_order) + 1).where("sets > 1")
+             .select("centre", "run", F.struct("key", "n", "component", "away", "left").alias("x")))
+        x = stored(x, "common-differences")
         y = x.withColumnRenamed("x", "y")
         sizes = F.col("x.n") + F.col("y.n")
-        return (x.join(y, ["centre", "run"])
-                .where((F.col("x.component") != F.col("y.component")) & (F.col("x.key") < F.col("y.key")))
-                .groupBy("x", "y").agg(F.count("*").alias("common"))
-                .where(F.col("x.away") + F.col("y.away") - 2 * F.col("common") <= self.most_away(sizes))
-                .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
+        least_common = (F.col("x.away") + F.col("y.away") - self.most_away(sizes)) / 2
+        return (x.join(y, (x["centre"] == y["centre"]) & (x["run"] == y["run"])
+                       & (F.col("x.component") != F.col("y.component")) & (F.col("x.key") < F.col("y.key"))
+                       & (F.least("x.left", "y.left") >= least_common))
+                .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), sizes.alias("sizes")).distinct())
 
     def centre_pairs(self, members: DataFrame) -> DataFrame:
         """Centres of different components whose members may link, from the blocks of each index list.
@@ -360,8 +374,8 @@ class SimilarityJoin:
         pairs = centres.join(a, "a").join(b, (centres["b"] == b["b"]) & (x["component"] != y["component"]) & (
             centres["away"] - x["away"] - y["away"] <= self.most_away(x["n"] + y["n"]))
             & (100 * F.least(x["n"], y["n"]) >= self.similar * F.greatest(x["n"], y["n"])))
-        return stored(pairs.select(F.least(x["key"], y["key"]).alias("a"), F.greatest(x["key"], y["key"]).alias("b"),
-                                   (x["n"] + y["n"]).alias("sizes")).distinct(), "undecided-sets")
+        return pairs.select(F.least(x["key"], y["key"]).alias("a"), F.greatest(x["key"], y["key"]).alias("b"),
+                            (x["n"] + y["n"]).alias("sizes")).distinct()
 
     def links(self) -> DataFrame:
         """Links ``a, b`` that connect the sets of every component."""
@@ -373,11 +387,10 @@ class SimilarityJoin:
         close = stored(close.join(moved, "b", "left_anti").unionByName(moved), "close-sets")
         links = links.unionByName(self.linked(larger))
         members = self.members(close, links)
-        around = stored(self.around_one_centre(members, close), "links-around-centres")
         centres = self.compared(stored(self.centre_pairs(members), "centre-pairs"))
-        pairs = self.undecided(members, centres)
-        across = self.linked(self.compared(pairs).join(pairs, ["a", "b"]))
-        return links.unionByName(around).unionByName(across)
+        pairs = self.around_one_centre(members, close).unionByName(self.undecided(members, centres))
+        pairs = stored(pairs, "undecided-sets")
+        return links.unionByName(self.linked(self.compared(pairs).join(pairs, ["a", "b"])))
 
 
 def similar_texts(docs: DataFrame, similar: int = SIMILAR, **sizes: int) -> DataFrame:
