@@ -398,7 +398,8 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR, **sizes: int) -> Data
     join = SimilarityJoin(docs, similar, **sizes)
     own = F.coalesce(F.col("component"), F.col("key"))
     texts = join.sets.join(stored(components(join.links()), "components"), "key", "left").withColumn("component", own)
-    first = texts.where("key is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = stored(texts.where("key is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")),
+                   "first-texts")  # its own table, so that Spark can split a large component in the join
     return texts.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
