@@ -103,3 +103,19 @@ def segment_slowdowns(reports: DataFrame, drop_mph: int = 20,
                    & (F.col("prev_avg_spd") - F.col("avg_spd") >= drop_mph))
             .select("xway", "dir", "seg", "window_start", "prev_avg_spd", "avg_spd",
                     "report_count"))
+
+
+def segment_speed_changes(reports: DataFrame, window_seconds: int = HOUR) -> DataFrame:
+    """Change of each vehicle's truncated mean speed on a segment from one window to the next.
+
+    A window without reports in the one just before has nothing to compare.
+    """
+    means = (reports.groupBy("seg", "vid", BATCH.key(window_seconds))
+             .agg(truncated_avg(F.sum("spd"), F.count(F.lit(1))).alias("avg_spd"))
+             .select("seg", "vid", BATCH.window_start(window_seconds).alias("window_start"), "avg_spd"))
+    line = Window.partitionBy("seg", "vid").orderBy("window_start")
+    return (means.withColumn("_before", F.lag("window_start").over(line))
+            .withColumn("previous_avg_spd", F.lag("avg_spd").over(line))
+            .where(F.col("_before") == F.col("window_start") - window_seconds)
+            .select("seg", "vid", "window_start", "previous_avg_spd", "avg_spd",
+                    (F.col("avg_spd") - F.col("previous_avg_spd")).alias("change")))

@@ -20,6 +20,7 @@ Run from a shell, for example::
 from __future__ import annotations
 
 import argparse
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,9 @@ def require_int(name: str, value) -> int:
         raise ValueError(f"parameter {name} must be an integer, got {value!r}")
     if isinstance(value, int):
         return value
-    try:
-        return int(str(value), 10)
-    except ValueError:
-        raise ValueError(f"parameter {name} must be an integer, got {value!r}") from None
+    if not re.fullmatch(r"[+-]?\d+", str(value)) or not -1 << 31 <= int(value) < 1 << 31:
+        raise ValueError(f"parameter {name} must be an integer of 32 bits, got {value!r}")
+    return int(value)
 
 
 def checked_reports(spark: SparkSession, input_path: str, fields: Sequence[int],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laneflow.functions.time import BATCH
-from laneflow.operators import audits, checks, exits, filters, late, segments, speeders, traffic
+from laneflow.operators import audits, checks, exits, filters, late, segments, speeders, traffic, trips
 from laneflow.plans import runs
 from laneflow.sources import lines as line_ops
 from laneflow.sources.storage import fresh_path
@@ -243,3 +243,25 @@ SLOWDOWN_MPH = 20
 def segment_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Segments whose hourly mean speed fell by 20 mph or more from the hour before."""
     return traffic.segment_slowdowns(position_reports(spark, folder), SLOWDOWN_MPH)
+
+
+def segment_speed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-over-hour change of each vehicle's mean speed on every segment."""
+    return traffic.segment_speed_changes(position_reports(spark, folder))
+
+
+# --- trips, stops and passages ----------------------------------------------
+
+def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when each vehicle entered and left an expressway."""
+    return trips.vehicle_trips(position_reports(spark, folder))
+
+
+def stopped_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles standing still, with how many others stood in the segment meanwhile."""
+    return trips.stopped_vehicles(position_reports(spark, folder))
+
+
+def stretch_passage_speeders(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that drove the standard stretch too fast by distance over elapsed time."""
+    return trips.stretch_passage_speeders(position_reports(spark, folder), SPEED, START_SEGMENT, END_SEGMENT)

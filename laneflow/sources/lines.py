@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneflow.functions.fields import FieldParser, line_fields
+from laneflow.sources.storage import fresh_path
 
 EXIT_FIELDS = (0, 3, 4)
 SPEEDER_FIELDS = (0, 1, 2, 3, 5, 6)
@@ -105,14 +106,12 @@ def ingested(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Write the typed reports and the quarantine as two new parquet tables.
 
-    Each table is one write job over the lines, so together every line lands
-    in exactly one of them.  A failed task is retried by Spark and the output
-    commit protocol keeps only one attempt's files; an existing table is
-    never overwritten.
+    The lines are parsed once, into a table in the shared folder from which
+    both are written, so together every line lands in exactly one of them.  A
+    failed task is retried by Spark and the output commit protocol keeps only
+    one attempt's files; an existing table is never overwritten.
     """
-    parsed = typed_lines(lines, REPORT_FIELDS, keep_value=True)
-    accepted, rejected = (parsed.where("ok").select("file_name", "line_no", *FIELD_NAMES),
-                          parsed.where(~F.col("ok")).select("file_name", "line_no", "value"))
+    accepted, rejected = ingested(lines, fresh_path(lines.sparkSession, "ingest"))
     accepted.write.mode("errorifexists").parquet(reports_path)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
 

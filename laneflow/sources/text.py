@@ -4,7 +4,9 @@ Spark's text reader gives lines but not their numbers.  Numbering is done
 without sending a file through one task: each input split is numbered
 locally (``monotonically_increasing_id`` counts rows within a partition, and
 a split lies inside one partition), then a small per-split table of line
-counts is prefix-summed per file to get each split's first line number.
+counts is prefix-summed per file to get each split's first line number.  That
+table is broadcast while the number of splits is bounded, so that lines stay
+where they are read.
 """
 
 from __future__ import annotations
@@ -25,6 +27,20 @@ def _name_below(path: str) -> Column:
     return F.when(F.contains(file, root), below).otherwise(F.col("_metadata.file_name"))
 
 
+#: Splits whose line counts may be broadcast; each takes about the length of its file's path.
+MAX_BROADCAST_SPLITS = 100_000
+
+
+def _most_splits(text: DataFrame) -> int:
+    """A bound on the number of splits in which Spark reads ``text``, from the sizes of its files."""
+    spark = text.sparkSession
+    size_of = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    smallest = min(size_of(spark.conf.get(f"spark.sql.files.{name}"))
+                   for name in ("maxPartitionBytes", "openCostInBytes"))
+    size = int(text._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return len(text.inputFiles()) + size // max(smallest, 1)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` for every line of the files at ``path``.
 
@@ -32,7 +48,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     in different folders stay apart.  ``line_no`` counts from 1 and a blank line
     is the empty string.
     """
-    raw = spark.read.text(path).select(
+    text = spark.read.text(path)
+    raw = text.select(
         F.col("_metadata.file_path").alias("_path"),
         _name_below(path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -43,6 +60,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if _most_splits(text) <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     numbered = raw.join(splits, ["_path", "_block"])
     return numbered.select(
         "file_name",

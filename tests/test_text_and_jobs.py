@@ -141,3 +141,15 @@ def test_same_file_names_in_two_folders_stay_apart(spark, tmp_path):
         (tmp_path / folder / "a.csv").write_text("1\n2\n")
     got = read_text_lines(spark, f"{tmp_path}/*").select("file_name", "line_no").collect()
     assert sorted(map(tuple, got)) == [("north/a.csv", 1), ("north/a.csv", 2), ("south/a.csv", 1), ("south/a.csv", 2)]
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, scratch):
+    write(f"{scratch}/in/a.csv", "one\ntwo\n")
+    plan = read_text_lines(spark, f"{scratch}/in")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("value", ["1_000", " 5", "5 ", "", "2147483648", "0x10"])
+def test_parameters_are_plain_32_bit_integers(value):
+    with pytest.raises(ValueError):
+        require_int("speed", value)
