@@ -1,7 +1,9 @@
 """Exact duplicates across loads of documents.
 
 Texts are equal when they are identical without blanks.  Of equal texts, the
-row with the most code points stays, then the one with the smallest id.
+row with the most code points stays, then the one with the smallest id.  Every
+row has a key of its own, so exactly one row of each group stays, also where
+ids repeat or are null.
 
 Every load becomes an immutable snapshot: its distinct texts and, for each
 bucket of them, a static binary fuse filter.  A new load is first grouped by
@@ -25,22 +27,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from laneflow.llm import fuse_filter
-from laneflow.llm.tables import stored
+from laneflow.llm.tables import stored, with_row_keys
 from laneflow.llm.words import whole_text, without_blanks
 
 BUCKET_TEXTS = 1_000_000
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id, chars`` and the digest and length of its text without blanks."""
-    plain = docs.select("doc_id", F.length(whole_text("text")).alias("chars"), without_blanks("text").alias("plain"))
-    return plain.select("doc_id", "chars", F.octet_length("plain").alias("bytes"),
+    """Per row: ``row_key, doc_id, chars`` and the digest and length of its text without blanks."""
+    plain = docs.select("row_key", "doc_id", F.length(whole_text("text")).alias("chars"),
+                        without_blanks("text").alias("plain"))
+    return plain.select("row_key", "doc_id", "chars", F.octet_length("plain").alias("bytes"),
                         F.sha2("plain", 256).alias("text_sha256"))
 
 
 def distinct_texts(prints: DataFrame) -> DataFrame:
     """One row per text: ``text_sha256, bytes, group_size`` and ``best``, the row that stays."""
-    best = F.min(F.struct((-F.col("chars")).alias("less_chars"), "doc_id"))
+    best = F.min(F.struct((-F.col("chars")).alias("less_chars"), "doc_id", "row_key"))
     return (prints.groupBy("text_sha256", "bytes")
             .agg(F.count("*").alias("group_size"), best.alias("best")))
 
@@ -82,7 +85,7 @@ class Snapshot:
         flat = keyed.select("text_sha256", "bytes", "group_size", "best.*", "key", "bucket")
         schema = StructType([*flat.schema, StructField("maybe_known", BooleanType())])
         return (flat.groupBy("bucket").cogroup(self.filters.groupBy("bucket")).applyInArrow(_screen, schema)
-                .select("text_sha256", "bytes", "group_size", F.struct("less_chars", "doc_id").alias("best"),
+                .select("text_sha256", "bytes", "group_size", F.struct("less_chars", "doc_id", "row_key").alias("best"),
                         "maybe_known"))
 
     def extended(self, load: DataFrame) -> Snapshot:
@@ -105,24 +108,32 @@ def in_loads(prints: DataFrame, loads: int) -> Iterator[DataFrame]:
         yield prints.where(F.pmod(F.xxhash64("doc_id"), F.lit(loads)) == load)
 
 
-def exact_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
-
-    The table is taken up in ``loads`` loads, each screened against the
-    snapshot of those before.
-    """
+def _grouped(docs: DataFrame, loads: int) -> DataFrame:
+    """Per row of ``row_key, doc_id, text``: its key and what ``exact_duplicates`` returns."""
     prints = stored(fingerprints(docs), "text-digests")
     first, *later = in_loads(prints, loads)
     snapshot = Snapshot(distinct_texts(first))
     for load in later:
         snapshot = snapshot.extended(load)
-    groups = snapshot.texts.select("text_sha256", "bytes", "group_size", F.col("best.doc_id").alias("keep_id"))
+    groups = snapshot.texts.select("text_sha256", "bytes", "group_size", F.col("best.doc_id").alias("keep_id"),
+                                   F.col("best.row_key").alias("keep_key"))
     return (prints.join(groups, ["text_sha256", "bytes"])
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            .select("row_key", "doc_id", "keep_id", "group_size", (F.col("row_key") == F.col("keep_key")).alias("kept"),
                     "text_sha256"))
 
 
+def exact_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+
+    The table is taken up in ``loads`` loads, each screened against the
+    snapshot of those before.
+    """
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text")
+    return _grouped(keyed, loads).drop("row_key")
+
+
 def without_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
     """The documents that stay, one of each group, with the columns of ``docs``."""
-    kept = exact_duplicates(docs, loads).where("kept").select("doc_id").distinct()
-    return docs.join(stored(kept, "kept-ids"), "doc_id", "left_semi").select(docs.columns)
+    keyed = with_row_keys(docs, "keyed-documents")
+    kept = _grouped(keyed.select("row_key", "row.doc_id", "row.text"), loads).where("kept").select("row_key")
+    return keyed.join(stored(kept, "kept-rows"), "row_key", "left_semi").select("row.*")

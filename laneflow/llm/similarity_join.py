@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from laneflow.llm.census import (REQUESTS, answers, batch, packed, packed_keys, requests, totals, unpacked,
                                  unpacked_keys)
 from laneflow.llm.components import components
-from laneflow.llm.tables import stored
+from laneflow.llm.tables import stored, with_row_keys
 from laneflow.llm.words import mixed, text_chunks, words
 
 SHINGLE = 5
@@ -405,6 +405,14 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR, **sizes: int) -> Data
 
 
 def one_of_each_group(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
-    """The first document of every group of linked ones, with the columns of ``docs``."""
-    kept = similar_texts(docs, similar).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id")
-    return docs.join(stored(kept.distinct(), "kept-ids"), "doc_id", "left_semi").select(docs.columns)
+    """The row with the smallest id of every group of linked ones, with the columns of ``docs``.
+
+    Rows are told apart by keys of their own, as ids may repeat or be null.
+    """
+    keyed = with_row_keys(docs, "keyed-documents")
+    groups = similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), similar)
+    ids = keyed.select("row_key", F.col("row.doc_id").alias("doc_id"))
+    first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
+             .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")))
+    kept = stored(first.select("first.row_key"), "kept-rows")
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")

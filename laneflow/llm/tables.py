@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from laneflow.sources.storage import fresh_path
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """A stored copy of ``df`` as ``row_key, row``: a number of its own for every row, and the row itself.
+
+    Ids may repeat or be missing; only these keys tell all rows apart, and they
+    stay the same however often the copy is read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), name)

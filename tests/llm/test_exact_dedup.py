@@ -35,7 +35,15 @@ def test_one_document_of_each_group_stays(spark):
     df = spark.createDataFrame(data + data[-3:], SCHEMA).selectExpr("*", "true as kept", "1 as bytes", "2 as key")
     out = exact_dedup.without_duplicates(df)
     assert out.columns == df.columns
-    assert {plain(r.text) for r in out.collect()} == {plain(d[1]) for d in data}
+    assert sorted(plain(r.text) for r in out.collect()) == sorted({plain(d[1]) for d in data})
+
+
+def test_rows_with_repeated_or_missing_ids_stay_once(spark):
+    rows = [(1, "same row"), (1, "same row"), (None, "no id"), (None, "no id either"), (2, "one copy"),
+            (None, "one copy"), (1, "other text")]
+    df = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    assert sorted(r.text for r in exact_dedup.without_duplicates(df).collect()) == sorted({t for _, t in rows})
+    assert exact_dedup.exact_duplicates(df).where("kept").count() == 5
 
 
 def test_empty_table(spark):

@@ -66,6 +66,15 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in out.collect()} == groups
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, "a row loaded twice in full"), (1, "a row loaded twice in full"), (None, "a text without any id here"),
+            (None, long), (5, long + " end"), (None, "start " + long)]
+    df = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    out = [r.text for r in similarity_join.one_of_each_group(df).collect()]
+    assert len(out) == 3 and {"a row loaded twice in full", "a text without any id here"} < set(out)
+
+
 def test_empty_table(spark):
     assert similarity_join.similar_texts(spark.createDataFrame([], SCHEMA)).collect() == []
 
