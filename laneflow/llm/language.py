@@ -2,17 +2,20 @@
 
 For every language, a suffix automaton accepts all substrings of a sample of
 its labelled text.  A new text is cut into the fewest phrases that each
-language's automaton accepts, always taking the longest match.  The language
-that needs the fewest phrases, weighed by the bits that name a place in its
-sample, is the answer.
+language's automaton accepts, always taking the longest match.  A phrase costs
+the bits that name a place in the language's sample, and a letter that the
+sample lacks costs the bits that name any character, the same for all
+languages: so a tiny sample is cheap only for texts made of its own words.  The
+language with the lowest cost is the answer.
 
 Texts are compared letter by letter in lower case; anything else counts as one
-blank, and a letter that a language's sample lacks is a phrase of its own.
+blank.
 Long texts are cut every ``BLOCK`` letters, where a new phrase begins, so that
 many blocks advance together.
 
 A text that is null or has no letter gets ``und`` and score 0.  So does every
-text if no labelled text was given.  Ties go to the first language by name.
+text if no labelled text was given.  The label ``und`` itself and labels without
+any letter in their sample teach nothing.  Ties go to the first language by name.
 Every row is judged by itself.
 """
 
@@ -39,6 +42,8 @@ SAMPLE_LETTERS = 40_000
 LANGUAGES = 64
 BLOCK = 512
 UNKNOWN = "und"
+#: Bits that name any character: the cost of a letter that a sample lacks.
+LETTER_BITS = np.log2(0x110000)
 
 
 @functools.cache
@@ -119,14 +124,16 @@ def learn(labelled: DataFrame) -> DataFrame:
     ids, and at most ``SAMPLE_LETTERS`` letters of them.  Ids are drawn before
     any text is read.
     """
-    named = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
+    named = labelled.select("doc_id", "lang")
     common = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = (named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
              .join(F.broadcast(common), "lang", "left_semi").select("doc_id", "rank"))
-    texts = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    texts = labelled.select("doc_id", "lang", "text")
     sample = texts.join(F.broadcast(stored(drawn, "language-sample")), "doc_id")
-    return sample.groupBy("lang").applyInPandas(_learn, "lang string, letters int, alphabet binary, steps binary")
+    parsers = sample.groupBy("lang").applyInPandas(_learn, "lang string, letters int, alphabet binary, steps binary")
+    return parsers.where(F.octet_length("alphabet") > 4)  # more than the blank, which is in every alphabet
 
 
 class _Parser:
@@ -139,8 +146,11 @@ class _Parser:
         self.padding = len(known) + 1
         self.steps = np.frombuffer(zlib.decompress(steps), np.int32)
 
-    def phrases(self, blocks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Phrases that each block needs; ``blocks`` has a column per block."""
+    def phrases(self, blocks: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases that each block needs, and how many of them are letters that the sample lacks.
+
+        ``blocks`` has a column per block.
+        """
         symbols = self.symbol[blocks]
         symbols[np.arange(len(blocks))[:, None] >= lengths] = self.padding
         state = np.zeros(blocks.shape[1], np.int32)
@@ -149,7 +159,12 @@ class _Parser:
             step = self.steps[(state >> 1) + row]
             count += step & 1
             state = step & -2
-        return count
+        return count, np.count_nonzero(symbols == 0, axis=0)
+
+    def cost(self, blocks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Bits that each block costs."""
+        count, lacking = self.phrases(blocks, lengths)
+        return (count - lacking) * self.bits + lacking * LETTER_BITS
 
 
 def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +183,7 @@ def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _predict(texts: list[str | None], parsers: list[_Parser]) -> tuple[list[str], np.ndarray]:
     blocks, lengths, owner, has_letter = _cut(texts)
-    cost = np.array([np.bincount(owner, parser.phrases(blocks, lengths), len(texts)) * parser.bits
+    cost = np.array([np.bincount(owner, parser.cost(blocks, lengths), len(texts))
                      for parser in parsers]).reshape(len(parsers), len(texts))
     if not parsers:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -182,7 +197,7 @@ def _predict(texts: list[str | None], parsers: list[_Parser]) -> tuple[list[str]
 def identify(docs: DataFrame, parsers: DataFrame) -> DataFrame:
     """All columns of ``docs`` but those named so, with ``lang_pred`` and ``score``.
 
-    The score is the share of phrases saved against the second-best language.
+    The score is the share of the cost saved against the second-best language.
     The parsers are sent to every task; ``LANGUAGES`` and ``SAMPLE_LETTERS``
     bound their size.
     """

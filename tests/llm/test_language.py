@@ -39,6 +39,16 @@ def test_without_labels_everything_is_unknown(spark):
     assert language.identify(df.limit(0), parsers).collect() == []
 
 
+def test_labels_of_tiny_texts_do_not_win(spark):
+    rng = random.Random(8)
+    rare = [(900, "", "a0", None, 0), (901, "12 !", "a1", None, 0), (902, "Ok", "a2", None, 0), (903, "", "und", None, 0),
+            (904, "tu", "und", None, 0)]
+    parsers = language.learn(spark.createDataFrame(labelled(rng) + rare, SCHEMA))
+    tests = [(i, sentence(lang, rng, 20), lang, None, 0) for i, lang in enumerate(list(SYLLABLES) * 5)]
+    found = language.identify(spark.createDataFrame(tests, SCHEMA), parsers).collect()
+    assert [(r.doc_id, r.lang_pred) for r in found] == [(r.doc_id, r.lang) for r in found]
+
+
 def greedy_phrases(sample, text):
     """Phrases of the longest-match parsing, by substring search."""
     phrases, at = 0, 0
@@ -62,4 +72,4 @@ def test_phrases_match_substring_search():
         text = "".join(rng.choices("abcd ", k=rng.randint(1, 80)))
         codes = "".join(chr(c) if c else " " for c in language.letters(text))
         blocks, lengths, owner, _ = language._cut([text])
-        assert parser.phrases(blocks, lengths).sum() == greedy_phrases(folded, codes)
+        assert parser.phrases(blocks, lengths)[0].sum() == greedy_phrases(folded, codes)
