@@ -16,9 +16,13 @@ from laneflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
+    """Drop documents without any letter and fill in the language of those that have none given.
+
+    Without any labelled text to learn from, that is ``und``, and the documents stay.
+    """
     found = language.identify(docs, language.learn(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    has_letter = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return found.where(has_letter).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

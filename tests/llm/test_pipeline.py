@@ -23,3 +23,17 @@ def test_run_on_a_folder(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_language_stage_fills_in_missing_languages(spark, tmp_path):
+    rows = [(1, "ka lo mi ka lo", "xx", None, 0), (2, "tö üb tö üb tö", "yy", None, 0), (3, "lo mi ka", None, None, 0),
+            (4, "12 !", None, None, 0), (5, None, "xx", None, 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    out = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: r.lang for r in out} == {1: "xx", 2: "yy", 3: "xx"}
+
+
+def test_unlabelled_corpus_keeps_its_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(d[0], d[1], None, *d[3:]) for d in documents(n=40)], SCHEMA)
+    out = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    assert len(out) == sum(any(c.isalpha() for c in r.text or "") for r in docs.collect()) > 0
