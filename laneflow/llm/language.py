@@ -38,8 +38,8 @@ from laneflow.llm.words import text_chunks
 #: Bounds of the labelled sample, per language.
 SAMPLE_TEXTS = 200
 SAMPLE_LETTERS = 40_000
-#: Languages learned at most, the most frequent first; bounds the size of the model.
-LANGUAGES = 64
+#: Languages that a task holds at once; with more of them, texts are scored by one group after the other.
+GROUP = 64
 BLOCK = 512
 UNKNOWN = "und"
 #: Bits that name any character: the cost of a letter that a sample lacks.
@@ -126,12 +126,11 @@ def learn(labelled: DataFrame) -> DataFrame:
     """
     labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     named = labelled.select("doc_id", "lang")
-    common = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = (named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
-             .join(F.broadcast(common), "lang", "left_semi").select("doc_id", "rank"))
+             .select("doc_id", "rank"))
     texts = labelled.select("doc_id", "lang", "text")
-    sample = texts.join(F.broadcast(stored(drawn, "language-sample")), "doc_id")
+    sample = texts.join(stored(drawn, "language-sample"), "doc_id")
     parsers = sample.groupBy("lang").applyInPandas(_learn, "lang string, letters int, alphabet binary, steps binary")
     return parsers.where(F.octet_length("alphabet") > 4)  # more than the blank, which is in every alphabet
 
@@ -181,36 +180,52 @@ def _cut(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return np.ascontiguousarray(blocks.T), lengths, owner, np.array([bool(c.any()) for c in codes])
 
 
-def _predict(texts: list[str | None], parsers: list[_Parser]) -> tuple[list[str], np.ndarray]:
+def _compare(texts: list[str | None], names: list[str | None], costs: np.ndarray,
+             parsers: list[_Parser]) -> tuple[list[str | None], np.ndarray]:
+    """The best language so far and the two lowest costs (a row per text), with ``parsers`` taken into account."""
     blocks, lengths, owner, has_letter = _cut(texts)
-    cost = np.array([np.bincount(owner, parser.cost(blocks, lengths), len(texts))
-                     for parser in parsers]).reshape(len(parsers), len(texts))
-    if not parsers:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    best = cost.argmin(axis=0)
-    lowest = cost.min(axis=0)
-    second = np.partition(cost, 1, axis=0)[1] if len(parsers) > 1 else np.full(len(texts), np.inf)
-    names = [parsers[i].lang if known else UNKNOWN for i, known in zip(best, has_letter)]
-    return names, np.where(has_letter, 1 - lowest / np.maximum(second, 1e-9), 0.0)
+    new = [np.bincount(owner, parser.cost(blocks, lengths), len(texts)) for parser in parsers]
+    every = np.vstack([costs.T[:1], *new, costs.T[1:]])
+    best = every[:-1].argmin(axis=0)
+    names = [(parsers[i - 1].lang if i else name) if known else None for i, name, known in zip(best, names, has_letter)]
+    return names, np.partition(every, 1, axis=0)[:2].T
 
 
-def identify(docs: DataFrame, parsers: DataFrame) -> DataFrame:
-    """All columns of ``docs`` but those named so, with ``lang_pred`` and ``score``.
-
-    The score is the share of the cost saved against the second-best language.
-    The parsers are sent to every task; ``LANGUAGES`` and ``SAMPLE_LETTERS``
-    bound their size.
-    """
+def _compared(docs: DataFrame, parsers: DataFrame) -> DataFrame:
+    """``docs`` with ``lang_pred`` and the costs in ``score`` brought up to date by one group of parsers."""
     model = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in parsers.orderBy("lang").collect()])
-    rest = docs.drop("lang_pred", "score")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [_Parser(*row) for row in model.value]
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
-                names, scores = _predict(chunk.column("text").to_pylist(), own)
-                columns = [*chunk.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*chunk.schema.names, "lang_pred", "score"])
+                costs = np.array(chunk.column("score").to_pylist(), float).reshape(-1, 2)
+                names, costs = _compare(chunk.column("text").to_pylist(), chunk.column("lang_pred").to_pylist(), costs,
+                                        own)
+                columns = [*chunk.columns[:-2], pa.array(names, pa.string()),
+                           pa.array(costs.tolist(), pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=chunk.schema.names)
+
+    return docs.mapInArrow(compare, docs.schema)
 
-    schema = rest.limit(0).selectExpr("*", "'' as lang_pred", "0D as score").schema
-    return rest.mapInArrow(score, schema)
+
+def identify(docs: DataFrame, parsers: DataFrame) -> DataFrame:
+    """All columns of ``docs`` but those named so, with ``lang_pred`` and ``score``.
+
+    The score is the share of the cost saved against the second-best language.
+    The parsers are sent to every task in groups of ``GROUP``, which together
+    with ``SAMPLE_LETTERS`` bounds their size; between groups the texts are
+    stored with their two lowest costs.
+    """
+    parsers = stored(parsers, "language-parsers")
+    languages = [row.lang for row in parsers.select("lang").orderBy("lang").collect()]
+    nothing = F.lit(float("inf"))
+    found = docs.drop("lang_pred", "score").select(
+        "*", F.lit(None).cast("string").alias("lang_pred"), F.array(nothing, nothing).alias("score"))
+    for first in range(0, len(languages), GROUP):
+        if first:
+            found = stored(found, "texts-compared")
+        found = _compared(found, parsers.where(F.col("lang").isin(languages[first:first + GROUP])))
+    lowest, second = F.col("score")[0], F.col("score")[1]
+    score = F.when(F.col("lang_pred").isNull(), 0.0).otherwise(1 - lowest / F.greatest(second, F.lit(1e-9)))
+    return found.withColumn("score", score).withColumn("lang_pred", F.coalesce("lang_pred", F.lit(UNKNOWN)))

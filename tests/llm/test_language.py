@@ -41,14 +41,35 @@ def test_without_labels_everything_is_unknown(spark):
 
 def test_labels_of_tiny_texts_do_not_win(spark):
     rng = random.Random(8)
-    rare = [(900, "", "a0", None, 0), (901, "12 !", "a1", None, 0), (902, "Ok", "a2", None, 0), (903, "", "und", None, 0),
-            (904, "tu", "und", None, 0)]
+    rare = [(900, "", "a0", None, 0), (901, "12 !", "a1", None, 0), (902, "Ok", "a2", None, 0),
+            (903, "", "und", None, 0), (904, "tu", "und", None, 0)]
     parsers = language.learn(spark.createDataFrame(labelled(rng) + rare, SCHEMA))
     tests = [(i, sentence(lang, rng, 20), lang, None, 0) for i, lang in enumerate(list(SYLLABLES) * 5)]
     found = language.identify(spark.createDataFrame(tests, SCHEMA), parsers).collect()
     assert [(r.doc_id, r.lang_pred) for r in found] == [(r.doc_id, r.lang) for r in found]
 
 
+def test_every_language_is_learned_in_groups(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = labelled(rng)
+    tests = [(i, sentence(lang, rng, 20), None, None, 0) for i, lang in enumerate(list(SYLLABLES) * 3)]
+    tests.append((99, "12 !", None, None, 0))
+    parsers = language.stored(language.learn(spark.createDataFrame(rows, SCHEMA)), "parsers")
+    df = spark.createDataFrame(tests, SCHEMA)
+    at_once = sorted(language.identify(df, parsers).collect())
+    assert [r.lang_pred for r in at_once] == list(SYLLABLES) * 3 + ["und"]
+    for size in (1, 2):
+        monkeypatch.setattr(language, "GROUP", size)
+        assert sorted(language.identify(df, parsers).collect()) == at_once
+
+
+def test_more_languages_than_a_group_holds(spark):
+    letters = [chr(0x4E00 + i) for i in range(70)]
+    df = spark.createDataFrame([(i, f"{c}{c} {c}", f"l{i:02}", None, 0) for i, c in enumerate(letters)], SCHEMA)
+    found = language.identify(df, language.learn(df)).collect()
+    assert len(found) == 70 and all(r.lang_pred == r.lang for r in found)
+
+
 def greedy_phrases(sample, text):
     """Phrases of the longest-match parsing, by substring search."""
     phrases, at = 0, 0
