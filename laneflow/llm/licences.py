@@ -12,7 +12,8 @@ have none.  Every row is searched by itself, as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -23,49 +24,63 @@ from laneflow.llm.words import IS_WORD, mixed, text_chunks, words
 
 LEAST_DICE = 0.8
 
-#: Common licence notices and permission texts, by SPDX identifier.
-TEMPLATES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice shall be included in all "
-        "copies or substantial portions of the Software.",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-                     "License."),
+#: GNU licences by SPDX identifier: name and version.
+_GNU = {
+    "GPL-1.0": ("General Public License", "1"), "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"), "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"), "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
 }
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _notices() -> dict[str, list[str]]:
+    """Lines by which works refer to their licence."""
+    notices = {
+        "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+        "Apache-2.0": [
+            "Licensed under the Apache License, Version 2.0.",
+            "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+            "compliance with the License. You may obtain a copy of the License at"],
+        "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+                    "\"License\"); you may not use this file except in compliance with the License."],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "CC0-1.0": ["Licensed under CC0 1.0.",
+                    "This work is licensed under a Creative Commons CC0 1.0 Universal License."],
+    }
+    for version in ("1.0", "2.0"):
+        notices[f"EPL-{version}"] = [
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            f"License v{version}", f"Licensed under the Eclipse Public License, version {version}."]
+    for licence, (name, version) in _GNU.items():
+        notices[licence] = [
+            f"This work is licensed under the GNU {name}, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} as published by the Free Software Foundation, either version {version} of the License, or (at "
+            "your option) any later version."]
+    for short, name in _CREATIVE_COMMONS.items():
+        for version, kind in _CC_VERSIONS.items():
+            notices[f"CC-{short}-{version}"] = [
+                f"Licensed under CC {short} {version}.",
+                f"This work is licensed under a Creative Commons {name} {version} {kind} License."]
+    return notices
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    """Notices, followed by the whole text where the folder ``licence_texts`` has it."""
+    known = _notices()
+    for file in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name):
+        known.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return {licence: tuple(texts) for licence, texts in known.items()}
+
+
+#: Licence notices and whole texts, by SPDX identifier.
+TEMPLATES = _templates()
 
 _LETTERS = IS_WORD.copy()
 _LETTERS[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = False
@@ -125,15 +140,18 @@ def find_in(texts: pa.Array, templates: list[Template]) -> list[tuple]:
     return kept
 
 
-def licences(docs: DataFrame) -> DataFrame:
-    """One row per licence found: ``doc_id, licence, dice`` and the words of its passage."""
+def licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
+    """One row per licence found: ``doc_id, licence, dice`` and the words of its passage.
+
+    ``templates`` has the notices and texts to look for by the name of their licence.
+    """
     plain = docs.select("doc_id", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = [Template(licence, text) for licence, texts in TEMPLATES.items() for text in texts]
+        known = [Template(licence, text) for licence, texts in templates.items() for text in texts]
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
-                found = find_in(chunk.column("text"), templates)
+                found = find_in(chunk.column("text"), known)
                 rows, *columns = zip(*found) if found else [()] * 5
                 types = [pa.string(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(

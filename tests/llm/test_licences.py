@@ -43,5 +43,22 @@ def test_notice_with_a_changed_word_is_still_found(spark):
     assert row.licence == "MIT" and 0.9 < row.dice < 1
 
 
+def test_versions_and_relatives_are_told_apart(spark):
+    texts = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+             "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+             "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+             "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+             "CC-BY-3.0": "Licensed under CC BY 3.0."}
+    df = spark.createDataFrame([(i, text, None, None, 0) for i, text in enumerate(texts.values())], SCHEMA)
+    found = licences.licences(df).collect()
+    assert [r.licence for r in sorted(found, key=lambda r: r.doc_id)] == list(texts)
+
+
+def test_own_templates(spark):
+    df = spark.createDataFrame([(1, "Use it as the house rules say, dear guest", None, None, 0)], SCHEMA)
+    row, = licences.licences(df, {"house": ["Use it as the house rules say"]}).collect()
+    assert (row.licence, row.dice, row.first_word, row.n_words) == ("house", 1.0, 0, 7)
+
+
 def test_empty_table(spark):
     assert licences.licences(spark.createDataFrame([], SCHEMA)).collect() == []
