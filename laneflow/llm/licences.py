@@ -2,11 +2,13 @@
 
 Texts and licence templates are normalised to lower-case words without
 punctuation and compared by the Dice coefficient of their sets of word bigrams.
-A template is compared with the passage of its own length that holds most of
-its bigrams, cut to the first and last of them.  Before that, its size rules it
+A template is compared with every passage of its own length, cut to the first
+and last bigram that it shares.  Before that, its size rules it
 out: a passage with ``h`` shared bigrams can reach at most ``2h / (h + size)``.
 
-Only the best licence of overlapping passages counts.  Null and empty texts
+A text has every passage that reaches ``LEAST_DICE``.  Of overlapping ones, that
+counts which shares most bigrams with its template beyond those that only one of
+both has; so a whole licence counts before a notice inside it.  Null and empty texts
 have none.  Every row is searched by itself, as a whole.
 """
 
@@ -94,50 +96,81 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, pairs, np.uint64(0)), cut.text[:-1]
 
 
-class Template:
-    def __init__(self, licence: str, text: str):
-        self.licence = licence
-        pairs = _bigrams(pa.array([text]))[0]
-        self.length = len(pairs)
-        self.pairs = np.unique(pairs)
-
-    def passages(self, pairs: np.ndarray, owner: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
-        """Per text, its best passage as ``text, dice, licence, begin, end``.
-
-        ``hits`` are the places of ``pairs`` that some template has.
-        """
-        at = hits[np.isin(pairs[hits], self.pairs)]
-        if not len(at):
-            return
-        until = np.minimum(np.searchsorted(at, at + self.length),
-                           np.searchsorted(owner[at], owner[at], "right"))
-        shared = until - np.arange(len(at))
-        possible = 2 * shared >= LEAST_DICE * (shared + len(self.pairs))
-        order = np.flatnonzero(possible)
-        order = order[np.lexsort((order, -shared[order], owner[at[order]]))]
-        texts, first = np.unique(owner[at[order]], return_index=True)
-        for text, best in zip(texts.tolist(), order[first].tolist()):
-            begin, end = at[best], at[until[best] - 1] + 1
-            passage = np.unique(pairs[begin:end])
-            dice = 2 * np.isin(passage, self.pairs).sum() / (len(passage) + len(self.pairs))
-            if dice >= LEAST_DICE:
-                yield text, float(dice), self.licence, int(begin), int(end)
-
-
-def find_in(texts: pa.Array, templates: list[Template]) -> list[tuple]:
+def _distinct(begin: np.ndarray, end: np.ndarray, places: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """How many different pairs each span has at ``places``; ``earlier`` is where the same pair came last.
+
+    Neither ``begin`` nor ``end`` ever falls, so a place is the first of its
+    pair in a run of neighbouring spans.
+    """
+    first = np.maximum(np.searchsorted(begin, earlier, "right"), np.searchsorted(end, places, "right"))
+    until = np.searchsorted(begin, places, "right")
+    inside = first < until
+    n = len(begin) + 1
+    return np.cumsum(np.bincount(first[inside], minlength=n) - np.bincount(until[inside], minlength=n))[:-1]
+
+
+def _earlier(pairs: np.ndarray) -> np.ndarray:
+    """For every place, where the same pair came last, or -1."""
+    order = np.argsort(pairs, kind="stable")
+    same = pairs[order[1:]] == pairs[order[:-1]]
+    earlier = np.full(len(pairs), -1)
+    earlier[order[1:][same]] = order[:-1][same]
+    return earlier
+
+
+class Templates:
+    """All licence templates with one list of their bigrams."""
+
+    def __init__(self, templates: Mapping[str, Sequence[str]]):
+        named = [(licence, _bigrams(pa.array([text]))[0]) for licence, texts in templates.items() for text in texts]
+        self.licences = [licence for licence, _ in named]
+        self.lengths = [len(pairs) for _, pairs in named]
+        self.pairs = np.unique(np.concatenate([pairs for _, pairs in named]))
+        self.has = np.zeros((len(named), len(self.pairs)), bool)
+        for has, (_, pairs) in zip(self.has, named):
+            has[np.searchsorted(self.pairs, pairs)] = True
+        self.sizes = self.has.sum(axis=1)
+
+    def passages(self, pairs: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """All passages that reach ``LEAST_DICE``: columns text, gain, begin, end, template and Dice coefficient."""
+        number = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        hits = np.flatnonzero(self.pairs[number] == pairs)
+        number, earlier, found = number[hits], None, [np.zeros((0, 6))]
+        for template, (has, length, size) in enumerate(zip(self.has, self.lengths, self.sizes)):
+            at = hits[has[number]]
+            if (2 - LEAST_DICE) * len(at) < LEAST_DICE * size:
+                continue
+            until = np.minimum(np.searchsorted(at, at + length), np.searchsorted(owner[at], owner[at], "right"))
+            shared = until - np.arange(len(at))
+            possible = np.flatnonzero(2 * shared >= LEAST_DICE * (shared + size))
+            if not len(possible):
+                continue
+            earlier = _earlier(pairs) if earlier is None else earlier
+            begin, end = at[possible], at[until[possible] - 1] + 1
+            shared = _distinct(begin, end, at, earlier[at])
+            n = len(pairs) + 1
+            covered = np.flatnonzero(np.cumsum(np.bincount(begin, minlength=n) - np.bincount(end, minlength=n)))
+            every = _distinct(begin, end, covered, earlier[covered])
+            dice = 2 * shared / (every + size)
+            good = dice >= LEAST_DICE
+            columns = owner[begin], 3 * shared - every - size, begin, end, np.full(len(begin), template), dice
+            found.append(np.column_stack(columns)[good])
+        return np.concatenate(found)
+
+
+def find_in(texts: pa.Array, templates: Templates) -> list[tuple]:
     """All licences of ``texts`` as ``text, licence, dice, first_word, n_words``."""
     pairs, owner = _bigrams(texts)
-    hits = np.flatnonzero(np.isin(pairs, np.concatenate([t.pairs for t in templates])))
-    found = [passage for template in templates for passage in template.passages(pairs, owner, hits)]
+    found = templates.passages(pairs, owner)
     first = np.searchsorted(owner, np.arange(len(texts)))
+    taken = np.zeros(len(pairs), bool)
     kept: list[tuple] = []
-    taken: dict[int, list[tuple[int, int]]] = {}
-    for text, dice, licence, begin, end in sorted(found, key=lambda p: (p[0], -p[1], p[3] - p[4], p[2])):
-        others = taken.setdefault(text, [])
-        if all(end <= a or begin >= b for a, b in others):
-            others.append((begin, end))
-            kept.append((text, licence, dice, begin - int(first[text]), end - begin + 1))
-    return kept
+    for text, _, begin, end, template, dice in found[np.lexsort((found[:, 4], found[:, 2], -found[:, 1]))].tolist():
+        text, begin, end = int(text), int(begin), int(end)
+        if not (taken[begin] or taken[end - 1] or taken[begin:end].any()):
+            taken[begin:end] = True
+            kept.append((text, templates.licences[int(template)], dice, begin - int(first[text]), end - begin + 1))
+    return sorted(kept, key=lambda passage: (passage[0], passage[3]))
 
 
 def licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
@@ -148,7 +181,7 @@ def licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES
     plain = docs.select("doc_id", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Template(licence, text) for licence, texts in templates.items() for text in texts]
+        known = Templates(templates)
         for batch in batches:
             for chunk in text_chunks(batch, "text"):
                 found = find_in(chunk.column("text"), known)

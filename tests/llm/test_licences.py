@@ -43,6 +43,14 @@ def test_notice_with_a_changed_word_is_still_found(spark):
     assert row.licence == "MIT" and 0.9 < row.dice < 1
 
 
+def test_every_passage_of_a_text_is_found(spark):
+    mit, bsd, gpl = (licences.TEMPLATES[name][-1] for name in ("MIT", "BSD-2-Clause", "GPL-2.0"))
+    parts = [("MIT", mit), ("BSD-2-Clause", bsd), ("MIT", mit), ("GPL-2.0", gpl), ("MIT", mit), ("MIT", mit)]
+    text = "\n".join(f"Part {i} of this made-up product\n{part}" for i, (_, part) in enumerate(parts))
+    found = licences.licences(spark.createDataFrame([(1, text, None, None, 0)], SCHEMA)).collect()
+    assert [r.licence for r in sorted(found, key=lambda r: r.first_word)] == [name for name, _ in parts]
+
+
 def test_versions_and_relatives_are_told_apart(spark):
     texts = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
              "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
