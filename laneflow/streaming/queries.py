@@ -36,7 +36,7 @@ from laneflow.streaming.replay import (
 RUN_LATENESS = "10800 seconds"
 HOUR = 3600
 # Most input bytes of one micro-batch.
-BATCH_BYTES = 64 << 30
+BATCH_BYTES = 2 << 30
 
 
 def replay_partitions(spark: SparkSession) -> int:

@@ -222,6 +222,11 @@ def test_uncommitted_files_are_not_read(spark, scratch):
         [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
 
 
+def test_a_batch_has_a_few_gigabytes_at_most():
+    from laneflow.streaming import queries
+    assert queries.BATCH_BYTES <= 4 << 30
+
+
 def test_queries_read_bounded_batches(spark, scratch, monkeypatch):
     from laneflow.functions.time import BATCH
     from laneflow.streaming import queries
