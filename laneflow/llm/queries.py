@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm import (backoff, exact_dedup, language, licences, mixing, packing, quality_rules, similarity_join,
-                          toxicity, warc)
+from laneflow.llm import (backoff, exact_dedup, language, licences, mixing, packing, quality_rules, resampling,
+                          similarity_join, toxicity, warc)
 from laneflow.sources.tables import read_table
 
 
@@ -85,3 +85,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its set of five-word runs and its group of similar texts."""
     return similarity_join.similar_texts(read_table(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents for likeness to the benchmark texts; the tenth that is drawn has ranks."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

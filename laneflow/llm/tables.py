@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneflow.sources.storage import fresh_path
@@ -26,3 +26,23 @@ def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     stay the same however often the copy is read.
     """
     return stored(df.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), name)
+
+
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``rank`` (1, 2, 3, ... in the given order) and ``total``, its number of rows.
+
+    Rows are sorted into ranges that Spark deals to many tasks and numbered
+    within each.  Only one count per range is added up in one place and sent to
+    all tasks; there are at most ``spark.sql.shuffle.partitions`` ranges.
+    Equal rows may be split among ranges.
+    """
+    place = F.monotonically_increasing_id()
+    placed = stored(df.withColumn("spread", F.rand(1)).orderBy(*order, "spread").drop("spread")
+                    .withColumn("place", place), "ranks")
+    part = F.shiftright("place", 33)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    sizes = sizes.select("part", before.alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    rank = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (placed.withColumn("part", part).join(F.broadcast(sizes), "part")
+            .withColumn("rank", rank).drop("part", "place", "before"))
