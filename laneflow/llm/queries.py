@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm import (backoff, exact_dedup, language, licences, mixing, packing, quality_rules, resampling,
-                          similarity_join, toxicity, warc)
+from laneflow.llm import (alignment, backoff, exact_dedup, language, licences, mixing, packing, quality_rules,
+                          resampling, similarity_join, toxicity, warc)
 from laneflow.sources.tables import read_table
 
 
@@ -90,3 +90,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents for likeness to the benchmark texts; the tenth that is drawn has ranks."""
     return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align(read_table(spark, folder, "documents"))
