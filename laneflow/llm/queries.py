@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneflow.llm import (alignment, backoff, exact_dedup, language, licences, mixing, packing, quality_rules,
-                          resampling, similarity_join, toxicity, warc)
+from laneflow.llm import (alignment, backoff, exact_dedup, language, licences, main_text, mixing, packing,
+                          quality_rules, resampling, similarity_join, toxicity, warc)
 from laneflow.sources.tables import read_table
 
 
@@ -95,3 +95,8 @@ def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     return alignment.align(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(read_table(spark, folder, "pages"))
