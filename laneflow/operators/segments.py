@@ -92,6 +92,26 @@ def segment_fastest(reports: DataFrame, segment, buckets=BATCH,
     return fastest_per_xway(hours, buckets, by).select(*by, "vid", "xway", "avg_spd")
 
 
+#: Closed vehicle-hours as a table; ``time`` is the start of the window.
+CLOSED_HOURS_SCHEMA = "time int, vid int, xway int, avg_spd int"
+
+
+def closed_vehicle_hours(reports: DataFrame, segment, buckets=BATCH) -> DataFrame:
+    """``time, vid, xway, avg_spd`` of every vehicle-hour, so that later jobs can build on them."""
+    return vehicle_hours(reports, segment, buckets).select(
+        buckets.window_start(HOUR).alias("time"), "vid", "xway", "avg_spd")
+
+
+def fastest_of_closed_hours(hours: DataFrame, buckets=BATCH) -> DataFrame:
+    """Fastest vehicle per (hour, xway) from closed vehicle-hours: ``vid, xway, avg_spd``.
+
+    A stream of closed hours is in order of time, so it needs no lateness allowance.
+    """
+    grouped = (buckets.prepare(hours).groupBy(buckets.key(HOUR), "xway")
+               .agg(fastest_of("avg_spd", "vid").alias("_best")))
+    return grouped.select(unpack_low_id("_best").alias("vid"), "xway", unpack_hi("_best").alias("avg_spd"))
+
+
 def top_vehicles(hours: DataFrame, k: int, by: Sequence[str] = (),
                  window_seconds: int = HOUR) -> DataFrame:
     """The k fastest vehicle-hours per (window, xway), ranked 1..k.

@@ -14,6 +14,8 @@ Rejected lines go unchanged to a quarantine.  Validity rules are in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +45,11 @@ def line_checks(lines: DataFrame) -> DataFrame:
                         p.all_valid(SEGMENT_FIELDS).alias("segment_ok"))
 
 
-def typed_lines(lines: DataFrame, fields=REPORT_FIELDS, keep_value: bool = False) -> DataFrame:
+def typed_lines(lines: DataFrame, fields=REPORT_FIELDS, keep_value: bool = False,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Lines with ``ok`` (all ``fields`` valid) and the typed values of ``fields``.
 
-    Values are null where a field is invalid.  ``pos`` (field 7) is added,
+    File name and line number stay, and so do the columns named in ``keep``.  Values are null where a field is invalid.  ``pos`` (field 7) is added,
     null unless valid, when every report field is requested.
 
     The parsed columns come out of a one-row generator (``inline``).  The
@@ -56,7 +59,7 @@ def typed_lines(lines: DataFrame, fields=REPORT_FIELDS, keep_value: bool = False
     generator, so each line is parsed exactly once.
     """
     split, p = _split(lines)
-    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
+    keep = [*(c for c in ("file_name", "line_no") if c in lines.columns), *keep]
     if keep_value:
         keep.append("value")
     parsed = [p.all_valid(fields).alias("ok")]

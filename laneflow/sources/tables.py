@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_SCHEMA = ("time int, vid int, spd int, xway int, lane int, dir int, seg int, "
                  "pos int")
 LINE_SCHEMA = "file_name string, line_no int, value string"
+ARRIVAL_SCHEMA = "arrival_id bigint, arrived int, file_name string, line_no int, value string"
 SPEED_CHECK_SCHEMA = ("check_id bigint, speed int, window_seconds int, start_segment int, "
                       "end_segment int")
 SEGMENT_CHECK_SCHEMA = "check_id bigint, segment int"
@@ -18,6 +19,7 @@ SEGMENT_CHECK_SCHEMA = "check_id bigint, segment int"
 SCHEMAS = {
     "position_reports": REPORT_SCHEMA,
     "report_lines": LINE_SCHEMA,
+    "line_arrivals": ARRIVAL_SCHEMA,
     "speed_checks": SPEED_CHECK_SCHEMA,
     "segment_checks": SEGMENT_CHECK_SCHEMA,
 }

@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneflow.functions.time import EventTimeBuckets
 from laneflow.operators.exits import exit_counts
-from laneflow.operators.segments import segment_avg_speeds, segment_fastest
+from laneflow.operators.segments import CLOSED_HOURS_SCHEMA, closed_vehicle_hours, fastest_of_closed_hours
 from laneflow.operators.speeders import speeder_report
 from laneflow.sources.lines import EXIT_FIELDS, SEGMENT_FIELDS, SPEEDER_FIELDS, guarded_reports
-from laneflow.streaming.replay import start_to_files
+from laneflow.streaming.replay import make_folder, start_to_files
 
 
 def text_report_stream(spark: SparkSession, input_dir: str, fields) -> DataFrame:
@@ -59,16 +59,26 @@ def start_speeder_stream(spark: SparkSession, input_dir: str, output_dir: str,
 def start_segment_streams(spark: SparkSession, input_dir: str, speeds_dir: str,
                           fastest_dir: str, checkpoint_dir: str, segment: int,
                           lateness: str = "0 seconds",
-                          end_markers: tuple[Callable, Callable] | None = None,
-                          available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
-    """Segment averages and fastest vehicles as two queries on one folder."""
+                          end_markers: tuple[Callable, Callable] | None = None
+                          ) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
+    """Segment averages and fastest vehicles from one folder.
+
+    The first query alone reads the text and keeps the per-vehicle state; it
+    appends closed vehicle-hours to a table beside the checkpoints.  The other
+    two follow that table and write the averages and the fastest vehicles.
+    ``end_markers`` belong to the first and the last query.
+    """
     markers = end_markers or (None, None)
-    speeds = segment_avg_speeds(text_report_stream(spark, input_dir, SEGMENT_FIELDS), segment,
-                                EventTimeBuckets(lateness, markers[0]))
-    fastest = segment_fastest(text_report_stream(spark, input_dir, SEGMENT_FIELDS), segment,
-                              EventTimeBuckets(lateness, markers[1]))
-    return (_start(speeds, speeds_dir, f"{checkpoint_dir}/speeds", available_now),
-            _start(fastest, fastest_dir, f"{checkpoint_dir}/fastest", available_now))
+    hours_dir = f"{checkpoint_dir}/hours/table"
+    reports = text_report_stream(spark, input_dir, SEGMENT_FIELDS)
+    hours = start_to_files(closed_vehicle_hours(reports, segment, EventTimeBuckets(lateness, markers[0])),
+                           hours_dir, f"{checkpoint_dir}/hours/checkpoint", available_now=False)
+    make_folder(spark, hours_dir)
+    closed = spark.readStream.schema(CLOSED_HOURS_SCHEMA).parquet(hours_dir)
+    fastest = fastest_of_closed_hours(closed, EventTimeBuckets("0 seconds", markers[1]))
+    return (hours,
+            _start(closed.select("vid", "xway", "avg_spd"), speeds_dir, f"{checkpoint_dir}/speeds", False),
+            _start(fastest, fastest_dir, f"{checkpoint_dir}/fastest", False))
 
 
 def main(argv=None) -> None:

@@ -22,7 +22,15 @@ from laneflow.plans.queries import END_SEGMENT, SEGMENT, SPEED, START_SEGMENT, W
 from laneflow.sources.csv import read_csv_lines
 from laneflow.sources.lines import ingest_report_lines
 from laneflow.sources.storage import fresh_path
-from laneflow.sources.tables import LINE_SCHEMA, segment_checks, speed_checks, table_path
+from laneflow.sources.tables import (
+    ARRIVAL_SCHEMA,
+    LINE_SCHEMA,
+    read_table,
+    segment_checks,
+    speed_checks,
+    table_path,
+)
+from laneflow.streaming import late
 from laneflow.streaming.buckets import RowWindowBuckets
 from laneflow.streaming.replay import (
     EndOfInput,
@@ -50,17 +58,18 @@ def replay_partitions(spark: SparkSession) -> int:
 
 def replay_to_files(spark: SparkSession, stream: DataFrame,
                     build: Callable[[DataFrame, object], DataFrame], work: str,
-                    fmt: str = "parquet", buckets: Callable = EventTimeBuckets) -> str:
+                    fmt: str = "parquet", buckets: Callable = EventTimeBuckets,
+                    lateness: str = RUN_LATENESS) -> str:
     """Run ``build(stream, buckets)`` to the end of input; return the sink path.
 
-    A first run consumes the input in bounded micro-batches; the marker is
-    written only then, and a second run closes the windows left open.
+    The query consumes the input in bounded micro-batches; the marker is
+    written only then, and closes the windows left open.
     """
     marker = EndOfInput(spark, f"{work}/end")
-    result = build(stream, buckets(RUN_LATENESS, marker))
+    result = build(stream, buckets(lateness, marker))
     out = f"{work}/out"
-    run_to_end(lambda: start_to_files(result, out, f"{work}/checkpoint", fmt,
-                                      state_partitions=replay_partitions(spark)), marker)
+    run_to_end(start_to_files(result, out, f"{work}/checkpoint", fmt, available_now=False,
+                              state_partitions=replay_partitions(spark)), marker)
     return out
 
 
@@ -104,31 +113,21 @@ def stream_speeder_report(spark: SparkSession, folder: str) -> DataFrame:
                        s, SPEED, WINDOW_SECONDS, START_SEGMENT, END_SEGMENT, b))
 
 
-def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT,
-                    lateness: str = RUN_LATENESS) -> tuple[DataFrame, DataFrame]:
-    """The segment job's two outputs as two streaming queries.
+def segment_streams(spark: SparkSession, folder: str, segment: int = SEGMENT) -> tuple[DataFrame, DataFrame]:
+    """The segment job's two outputs from one stream of reports.
 
-    Averages and fastest vehicles run side by side on the same source, each
-    with its own checkpoint and sink; each keeps its own copy of the
-    per-vehicle state.  Returns both committed outputs.
+    One query keeps the per-vehicle state and appends each closed vehicle-hour
+    to a table; that table holds the averages.  A second query reads it as a
+    stream and keeps only the fastest vehicle per expressway and hour.  Returns
+    both outputs.
     """
     work = fresh_path(spark, "stream-segment")
-    outputs = {"speeds": segments.segment_avg_speeds, "fastest": segments.segment_fastest}
-    markers = {name: EndOfInput(spark, f"{work}/{name}/end") for name in outputs}
-    results = {name: build(_reports(spark, folder), segment, EventTimeBuckets(lateness, markers[name]))
-               for name, build in outputs.items()}
-
-    def run() -> None:
-        await_all(*[start_to_files(result, f"{work}/{name}/out", f"{work}/{name}/checkpoint",
-                                   state_partitions=replay_partitions(spark))
-                    for name, result in results.items()])
-
-    run()
-    for marker in markers.values():
-        marker.close()
-    run()
-    return (spark.read.parquet(f"{work}/speeds/out"),
-            spark.read.parquet(f"{work}/fastest/out"))
+    hours = replay_to_files(spark, _reports(spark, folder),
+                            lambda s, b: segments.closed_vehicle_hours(s, segment, b), f"{work}/hours")
+    closed = report_stream(spark, hours, segments.CLOSED_HOURS_SCHEMA)
+    fastest = replay_to_files(spark, closed, segments.fastest_of_closed_hours, f"{work}/fastest",
+                              lateness="0 seconds")
+    return spark.read.parquet(hours).select("vid", "xway", "avg_spd"), spark.read.parquet(fastest)
 
 
 def stream_segment_avg_speeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +209,17 @@ def stream_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/reports")
 
 
+def stream_late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival batch, the exit-lane reports that an hourly stream without allowance drops as late.
+
+    The stored feed may hold its parts side by side, so a batch stays open until
+    the end of input.
+    """
+    arrivals = report_stream(spark, table_path(folder, "line_arrivals"), ARRIVAL_SCHEMA,
+                             max_bytes_per_trigger=BATCH_BYTES)
+    span = read_table(spark, folder, "line_arrivals").agg(F.max("arrived") - F.min("arrived")).first()[0] or 0
+    work = fresh_path(spark, "stream-late-row-counts")
+    hours = replay_to_files(spark, arrivals, late.batch_hours, f"{work}/hours", lateness=f"{span} seconds")
+    counts = late.dropped_per_batch(report_stream(spark, hours, late.BATCH_HOURS_SCHEMA))
+    await_all(start_to_files(counts, f"{work}/out", f"{work}/checkpoint", state_partitions=1))
+    return spark.read.schema(late.COUNTS_SCHEMA).parquet(f"{work}/out")

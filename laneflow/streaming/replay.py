@@ -12,8 +12,6 @@ watermark for good.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +28,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, unless it exists, so that a stream can read it before the first file arrives."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def _is_written(spark: SparkSession, path: str) -> bool:
     """Whether a writer has committed its output at ``path``; leftovers of an unfinished one do not count."""
     fs, hpath = _fs(spark, f"{path}/_SUCCESS")
@@ -86,8 +90,8 @@ class EndOfInput:
     Called with the filtered stream, it returns a one-row parquet source
     with the same schema under ``folder``, which belongs to one replay alone.
     The source stays empty until :meth:`close` is called, which lets a query
-    start, stop and restart from its checkpoint with the same plan and only
-    then be closed.  A marker present from the start would be read in the
+    run, or restart from its checkpoint with the same plan, and only then be
+    closed.  A marker present from the start would be read in the
     first micro-batch and make every later report late.  Numeric columns other
     than ``time`` hold 1, which keeps per-row window lengths valid.
     """
@@ -99,8 +103,7 @@ class EndOfInput:
 
     def __call__(self, stream: DataFrame) -> DataFrame:
         self.schema = stream.schema
-        fs, hpath = _fs(self.spark, self.path)
-        fs.mkdirs(hpath)
+        make_folder(self.spark, self.path)
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def close(self) -> None:
@@ -155,14 +158,16 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
 
-def run_to_end(start: Callable[[], StreamingQuery], marker: EndOfInput) -> None:
-    """Process all available input, then close it and process the marker.
+def run_to_end(query: StreamingQuery, marker: EndOfInput) -> None:
+    """Let a running query process all available input, then the end-of-input marker.
 
-    ``start`` starts the query (same plan, same checkpoint) each time it is
-    called.  The first run consumes the input, emitting windows the data
-    itself closes; the second run reads only the marker, whose watermark
-    closes every remaining window.
+    The query is started once, without ``available_now``.  The marker is written
+    only when all input has been processed, so it makes no report late, and the
+    watermark it brings closes every window left open.
     """
-    await_all(start())
-    marker.close()
-    await_all(start())
+    try:
+        query.processAllAvailable()
+        marker.close()
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -42,7 +42,7 @@ def replay(spark, scratch, build, batches, lateness="10800 seconds", name="q"):
     marker = EndOfInput(spark, f"{scratch}/{name}/end")
     result = build(stream, EventTimeBuckets(lateness, marker))
     out = f"{scratch}/{name}/out"
-    run_to_end(lambda: start_to_files(result, out, f"{scratch}/{name}/cp"), marker)
+    run_to_end(start_to_files(result, out, f"{scratch}/{name}/cp", available_now=False), marker)
     return spark.read.parquet(out)
 
 
@@ -130,19 +130,22 @@ def test_text_stream_jobs(spark, scratch):
     write_text(f"{scratch}/in/a.csv", GOLDEN[:9])
     write_text(f"{scratch}/in/b.csv", GOLDEN[9:])
     marker = EndOfInput(spark, f"{scratch}/end")
-    run_to_end(lambda: start_exit_count_stream(
-        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", "10800 seconds", marker,
-        available_now=True), marker)
+    run_to_end(start_exit_count_stream(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", "10800 seconds", marker), marker)
     assert rows(read_csv_lines(spark, f"{scratch}/out")) == rows(spark.createDataFrame(
         [("10,0,4,4",), ("25,1,4,1",), ("3600,0,4,1",)], "line string"))
     markers = (EndOfInput(spark, f"{scratch}/e1"), EndOfInput(spark, f"{scratch}/e2"))
-    for last in (False, True):
-        await_all(*start_segment_streams(
-            spark, f"{scratch}/in", f"{scratch}/speeds", f"{scratch}/fast", f"{scratch}/cp2", 11,
-            "10800 seconds", markers, True))
-        for marker in markers:
-            marker.close()
-    assert sum(rows(read_csv_lines(spark, f"{scratch}/fast")).values()) == 4
+    hours, speeds, fastest = start_segment_streams(
+        spark, f"{scratch}/in", f"{scratch}/speeds", f"{scratch}/fast", f"{scratch}/cp2", 11,
+        "10800 seconds", markers)
+    run_to_end(hours, markers[0])
+    run_to_end(fastest, markers[1])
+    speeds.processAllAvailable()
+    speeds.stop()
+    reports = reports_df(spark, GOLDEN)
+    for folder, expected in (("speeds", segment_avg_speeds), ("fast", segment_fastest)):
+        lines = expected(reports, 11).select(F.concat_ws(",", "vid", "xway", "avg_spd"))
+        assert rows(read_csv_lines(spark, f"{scratch}/{folder}")) == rows(lines)
 
 
 def test_text_stream_fails_on_bad_line(spark, scratch):
@@ -200,7 +203,7 @@ def test_checks_with_mixed_windows_lose_no_report(spark, scratch, max_pairs):
 
     result = report(checks.pair_speed_checks(stream, checks_df, max_pairs),
                     RowWindowBuckets("window_seconds", 3600, "60 seconds", marker))
-    run_to_end(lambda: start_to_files(result, f"{scratch}/out", f"{scratch}/cp"), marker)
+    run_to_end(start_to_files(result, f"{scratch}/out", f"{scratch}/cp", available_now=False), marker)
     expected = report(checks.pair_speed_checks(reports_df(spark, reports), checks_df), BATCH)
     assert expected.count() > 30
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(expected)
@@ -214,7 +217,7 @@ def test_uncommitted_files_are_not_read(spark, scratch):
     marker = EndOfInput(spark, f"{scratch}/end")
     result = exit_counts(report_stream(spark, f"{src}/*"), 3600,
                          EventTimeBuckets("10800 seconds", marker))
-    run_to_end(lambda: start_to_files(result, out, f"{scratch}/cp", fmt="csv"), marker)
+    run_to_end(start_to_files(result, out, f"{scratch}/cp", "csv", available_now=False), marker)
     # A made-up leftover file, as a failed batch attempt could leave behind.
     with open(f"{out}/part-99999-leftover.csv", "w") as f:
         f.write("1,2,3,4\n")
