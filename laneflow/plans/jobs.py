@@ -1,10 +1,11 @@
 """The three report jobs as command-line style runs: text in, CSV out.
 
-Each job reads a headerless text file (or folder) of report lines, checks
-every field it reads on every line before any filter, and fails, writing
-nothing, if one is missing or unparsable.  Otherwise it computes its result
-and, when an output path is given, writes it as headerless CSV into a new
-folder; an existing output is never overwritten.
+Each job reads a headerless text file (or folder) of report lines once.  While
+it aggregates them, it checks every field it reads on every line, before any
+filter.  The aggregate is written aside, to the shared folder, and used only if
+all lines passed; otherwise the job fails without any output.  When an output
+path is given, the result is written there as headerless CSV; an existing
+output is never overwritten.
 
 Run from a shell, for example::
 
@@ -21,13 +22,13 @@ from __future__ import annotations
 
 import argparse
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from laneflow.operators.exits import exit_counts
-from laneflow.operators.segments import fastest_per_xway, vehicle_hours
+from laneflow.operators.segments import closed_vehicle_hours, fastest_of_closed_hours
 from laneflow.operators.speeders import speeder_report
 from laneflow.session import build_session
 from laneflow.sources.csv import write_csv
@@ -38,6 +39,7 @@ from laneflow.sources.lines import (
     typed_lines,
     write_ingest,
 )
+from laneflow.sources.storage import require_new, stored
 from laneflow.sources.text import read_text_lines
 
 
@@ -58,25 +60,27 @@ def require_int(name: str, value) -> int:
     return int(value)
 
 
-def checked_reports(spark: SparkSession, input_path: str, fields: Sequence[int],
-                    job: str) -> DataFrame:
-    """Typed fields of every line at ``input_path``, after checking them all.
+def checked_result(spark: SparkSession, input_path: str, fields: Sequence[int], job: str,
+                   compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``compute`` over the typed fields of every line at ``input_path``, stored aside.
 
-    The check is its own pass, so a bad line fails the job before any
-    output is started, even when the job's filter would drop that line.
+    The lines are checked in the same pass, and a bad one fails the job even
+    when ``compute`` would drop it.
     """
-    parsed = typed_lines(spark.read.text(input_path), fields, keep_value=True)
-    bad = parsed.where(~F.col("ok")).select("value").limit(1).collect()
-    if bad:
-        raise UnparsableLine(f"{job}: cannot parse line {bad[0]['value']!r}")
-    return parsed.drop("ok", "value")
+    lines = Observation()
+    parsed = typed_lines(spark.read.text(input_path), fields, keep_value=True).observe(
+        lines, F.count_if(~F.col("ok")).alias("bad"), F.min(F.when(~F.col("ok"), F.col("value"))).alias("example"))
+    result = stored(compute(parsed.drop("ok", "value")), "checked-result")
+    if lines.get["bad"]:
+        raise UnparsableLine(f"{job}: cannot parse line {lines.get['example']!r}")
+    return result
 
 
 def exit_count_job(spark: SparkSession, input_path: str,
                    output_path: str | None = None) -> DataFrame:
     """Hourly exit-lane counts; reads fields 0, 3 and 4."""
-    reports = checked_reports(spark, input_path, EXIT_FIELDS, "exit count")
-    result = exit_counts(reports)
+    require_new(spark, output_path)
+    result = checked_result(spark, input_path, EXIT_FIELDS, "exit count", exit_counts)
     if output_path:
         write_csv(result, output_path)
     return result
@@ -91,37 +95,26 @@ def speeder_job(spark: SparkSession, input_path: str, speed, window_seconds, sta
     end_segment = require_int("endSegment", end_segment)
     if window_seconds < 1:
         raise ValueError(f"window length must be at least 1 second, got {window_seconds}")
-    reports = checked_reports(spark, input_path, SPEEDER_FIELDS, "speeder report")
-    result = speeder_report(reports, speed, window_seconds, start_segment, end_segment)
+    require_new(spark, output_path)
+    result = checked_result(
+        spark, input_path, SPEEDER_FIELDS, "speeder report",
+        lambda reports: speeder_report(reports, speed, window_seconds, start_segment, end_segment))
     if output_path:
         write_csv(result, output_path)
     return result
 
 
-def write_segment_outputs(reports: DataFrame, segment: int, speeds_path: str | None,
-                          fastest_path: str | None) -> tuple[DataFrame, DataFrame]:
-    """Per-vehicle hourly averages and fastest vehicles from one shared aggregate.
+def write_segment_outputs(hours: DataFrame, speeds_path: str | None = None,
+                          fastest_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Averages and fastest vehicles from one table of closed vehicle-hours.
 
-    The per-vehicle aggregate is persisted while both outputs are written,
-    so the reports are read and aggregated once; a lost cached block is
-    recomputed from its lineage.
+    If either output exists, neither is written.
     """
-    hours = vehicle_hours(reports, segment)
-    speeds = hours.select("vid", "xway", "avg_spd")
-    fastest = fastest_per_xway(hours).select("vid", "xway", "avg_spd")
-    if speeds_path and fastest_path:
-        hours = hours.persist()
-        speeds = hours.select("vid", "xway", "avg_spd")
-        fastest = fastest_per_xway(hours).select("vid", "xway", "avg_spd")
-        try:
-            write_csv(speeds, speeds_path)
-            write_csv(fastest, fastest_path)
-        finally:
-            hours.unpersist()
-    elif speeds_path:
-        write_csv(speeds, speeds_path)
-    elif fastest_path:
-        write_csv(fastest, fastest_path)
+    require_new(hours.sparkSession, speeds_path, fastest_path)
+    speeds, fastest = hours.select("vid", "xway", "avg_spd"), fastest_of_closed_hours(hours)
+    for output, path in ((speeds, speeds_path), (fastest, fastest_path)):
+        if path:
+            write_csv(output, path)
     return speeds, fastest
 
 
@@ -130,8 +123,10 @@ def segment_job(spark: SparkSession, input_path: str, segment,
                 fastest_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Segment averages and fastest vehicles; reads fields 0, 1, 2, 3 and 6."""
     segment = require_int("segment", segment)
-    reports = checked_reports(spark, input_path, SEGMENT_FIELDS, "segment speeds")
-    return write_segment_outputs(reports, segment, speeds_path, fastest_path)
+    require_new(spark, speeds_path, fastest_path)
+    hours = checked_result(spark, input_path, SEGMENT_FIELDS, "segment speeds",
+                           lambda reports: closed_vehicle_hours(reports, segment))
+    return write_segment_outputs(hours, speeds_path, fastest_path)
 
 
 def ingest_job(spark: SparkSession, input_path: str, reports_path: str,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneflow.operators.segments import closed_vehicle_hours
 from laneflow.operators.speeders import speeder_report
 from laneflow.plans.jobs import write_segment_outputs
 from laneflow.plans.queries import END_SEGMENT, SEGMENT, SPEED, START_SEGMENT, WINDOW_SECONDS
 from laneflow.sources.csv import read_csv_lines, write_csv
-from laneflow.sources.storage import fresh_path
+from laneflow.sources.storage import fresh_path, stored
 from laneflow.sources.tables import position_reports
 
 
@@ -26,7 +27,8 @@ def segment_outputs_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Both segment outputs written from one aggregate, read back tagged."""
     root = fresh_path(spark, "segment-outputs-csv")
     speeds_path, fastest_path = f"{root}/speeds", f"{root}/fastest"
-    write_segment_outputs(position_reports(spark, folder), SEGMENT, speeds_path, fastest_path)
+    hours = stored(closed_vehicle_hours(position_reports(spark, folder), SEGMENT), "vehicle-hours")
+    write_segment_outputs(hours, speeds_path, fastest_path)
     return (read_csv_lines(spark, speeds_path).select(F.lit("speeds").alias("output"), "line")
             .unionByName(read_csv_lines(spark, fastest_path)
                          .select(F.lit("fastest").alias("output"), "line")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneflow.functions.fields import FieldParser, line_fields
-from laneflow.sources.storage import fresh_path
+from laneflow.sources.storage import fresh_path, require_new
 
 EXIT_FIELDS = (0, 3, 4)
 SPEEDER_FIELDS = (0, 1, 2, 3, 5, 6)
@@ -112,8 +112,10 @@ def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> N
     The lines are parsed once, into a table in the shared folder from which
     both are written, so together every line lands in exactly one of them.  A
     failed task is retried by Spark and the output commit protocol keeps only
-    one attempt's files; an existing table is never overwritten.
+    one attempt's files.  An existing table is never overwritten, and if either
+    exists, nothing is written.
     """
+    require_new(lines.sparkSession, reports_path, quarantine_path)
     accepted, rejected = ingested(lines, fresh_path(lines.sparkSession, "ingest"))
     accepted.write.mode("errorifexists").parquet(reports_path)
     rejected.write.mode("errorifexists").parquet(quarantine_path)

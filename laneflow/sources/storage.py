@@ -44,3 +44,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Fail if any of the outputs exists, before a job writes the first of them."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in filter(None, paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if hpath.getFileSystem(conf).exists(hpath):
+            raise FileExistsError(f"output {path} exists")

@@ -63,7 +63,7 @@ def test_exit_count_job_refuses_to_overwrite(spark, scratch):
 def test_bad_line_fails_even_when_filter_drops_it(spark, scratch):
     # Lane 1 would be filtered out, but the time field is parsed first.
     src = write(f"{scratch}/bad.csv", GOLDEN_TEXT + "x,2,3,4,1,0,7,8\n")
-    with pytest.raises(UnparsableLine):
+    with pytest.raises(UnparsableLine, match="x,2,3,4,1,0,7,8"):
         exit_count_job(spark, src, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
 
@@ -98,6 +98,26 @@ def test_segment_job_two_outputs(spark, scratch):
     assert not (fastest - speeds)
 
 
+@pytest.mark.parametrize("taken", ["one", "two"])
+def test_nothing_is_written_if_an_output_exists(spark, scratch, taken):
+    from laneflow.plans.jobs import ingest_job
+    src = write(f"{scratch}/golden.csv", GOLDEN_TEXT)
+    write(f"{scratch}/{taken}/kept.txt", "mine")
+    for run in (lambda: segment_job(spark, src, 11, f"{scratch}/one", f"{scratch}/two"),
+                lambda: ingest_job(spark, src, f"{scratch}/one", f"{scratch}/two")):
+        with pytest.raises(FileExistsError):
+            run()
+    assert os.listdir(f"{scratch}/{taken}") == ["kept.txt"]
+    assert sum(os.path.exists(f"{scratch}/{name}") for name in ("one", "two")) == 1
+
+
+def test_jobs_read_the_text_once(spark, scratch):
+    src = write(f"{scratch}/golden.csv", GOLDEN_TEXT)
+    result = exit_count_job(spark, src)
+    os.remove(src)
+    assert result.count() == 3
+
+
 def test_ingest_job_keeps_file_and_line(spark, scratch):
     from laneflow.plans.jobs import ingest_job
     write(f"{scratch}/raw/r1.csv", GOLDEN_TEXT)
