@@ -6,7 +6,8 @@ Sainte-Lague apportionment (each next block goes to the highest quotient
 ``target / (2 * blocks + 1)``), first among sources, then among the shards of
 each source.  A shard lines its documents up in a seeded order and takes its
 quota as consecutive blocks from a seeded start, going round as often as
-needed, so that few documents are cut and reruns agree.
+needed, so that few documents are cut and reruns agree.  Blocks shrink where the
+smallest target would otherwise be less than ``LEAST_BLOCKS`` of them.
 
 Null texts have no words and are never taken.  A null source is a source of
 its own, ranked last.  Repeated rows count and are taken row by row.  An empty
@@ -27,6 +28,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 20
 SHARD_WORDS = 2_000_000
 SHARD_ROWS = 5_000
 SEED = 17
@@ -109,7 +111,7 @@ def _blocks_per_shard(shards: pd.DataFrame, block: int) -> pd.DataFrame:
 
 def mix(docs: DataFrame, keep_rows: bool = False, block: int = BLOCK_WORDS,
         shard_words: int = SHARD_WORDS) -> DataFrame:
-    """What the mix takes of every document, in blocks of ``block`` words.
+    """What the mix takes of every document, in blocks of at most ``block`` words.
 
     Returns ``doc_id, size, source_size, target, taken`` and the word ranges
     taken, ``ranges`` (an array of ``begin, end``; a range per repetition).
@@ -118,6 +120,8 @@ def mix(docs: DataFrame, keep_rows: bool = False, block: int = BLOCK_WORDS,
     counted = docs.select("doc_id", "source", word_count("text").alias("size"))
     sizes = stored(counted, "mix-sizes")
     targets = stored(source_targets(sizes), "mix-targets")
+    smallest = targets.where("target > 0").agg(F.min("target")).first()[0] or 0
+    block = max(1, min(block, int(smallest / LEAST_BLOCKS)))
     parts = F.ceil(F.greatest(F.col("source_size") / shard_words, F.col("source_rows") / SHARD_ROWS, F.lit(1.0)))
     shard = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), parts.cast("long"))
 

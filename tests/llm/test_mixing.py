@@ -84,3 +84,10 @@ def test_apportion_gives_each_seat_to_the_highest_quotient():
         highest_left = np.where(got < most, votes / (2 * got + 1), 0).max()
         lowest_given = np.where(got > 0, votes / (2 * got - 1), np.inf).min()
         assert lowest_given >= highest_left - 1e-9
+
+
+def test_tiny_sources_reach_their_targets(spark):
+    rows = [(i, " ".join(["word"] * 10), None, f"s{i:04}", 0) for i in range(1000)]
+    found = mixing.mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.taken for r in found) >= 0.95 * sum(r.target for r in found) > 0
+    assert all(abs(r.taken - r.target) <= 2 for r in found)
