@@ -35,7 +35,7 @@ from pyspark.sql.window import Window
 from laneflow.llm.tables import stored
 from laneflow.llm.words import text_chunks
 
-#: Bounds of the labelled sample, per language.
+#: Bounds of the labelled sample, per language: texts drawn, and letters of those learned from.
 SAMPLE_TEXTS = 200
 SAMPLE_LETTERS = 40_000
 #: Languages that a task holds at once; with more of them, texts are scored by one group after the other.
@@ -104,7 +104,13 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     the last one is padding, which changes nothing.
     """
     sample = sample.sort_values("rank")
-    codes = np.concatenate([np.append(letters(text), 0) for text in sample["text"]])[:SAMPLE_LETTERS]
+    texts = [np.append(letters(text), 0) for text in sample["text"]]
+    sizes, total, chosen = [len(text) for text in texts], 0, []
+    for text, size in zip(texts, sizes):
+        if total + size <= SAMPLE_LETTERS:
+            chosen.append(text)
+            total += size
+    codes = np.concatenate(chosen or [texts[int(np.argmin(sizes))]])
     alphabet, symbols = np.unique(codes, return_inverse=True)
     width = len(alphabet) + 2
     table = suffix_automaton((symbols + 1).tolist(), width)
@@ -120,9 +126,10 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
 def learn(labelled: DataFrame) -> DataFrame:
     """A parser per language from rows ``doc_id, text, lang``.
 
-    Learns from ``SAMPLE_TEXTS`` texts per language, drawn by a hash of their
-    ids, and at most ``SAMPLE_LETTERS`` letters of them.  Ids are drawn before
-    any text is read.
+    Draws ``SAMPLE_TEXTS`` texts per language by a hash of their ids, before any
+    text is read, and learns in that order from all that fit into
+    ``SAMPLE_LETTERS`` letters together.  Texts are learned from whole; if none
+    fits, the shortest one is taken.
     """
     labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     named = labelled.select("doc_id", "lang")

@@ -94,3 +94,14 @@ def test_phrases_match_substring_search():
         codes = "".join(chr(c) if c else " " for c in language.letters(text))
         blocks, lengths, owner, _ = language._cut([text])
         assert parser.phrases(blocks, lengths)[0].sum() == greedy_phrases(folded, codes)
+
+
+def test_sampled_texts_are_learned_whole(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(language, "SAMPLE_LETTERS", 12)
+    texts = ["abcdefgh", "ijklmnop", "qrs", "t" * 40]
+    sample = pd.DataFrame({"lang": "x", "rank": range(4), "text": texts})
+    assert language._learn(sample).iloc[0].letters == len("abcdefgh ")
+    assert language._learn(sample[1:]).iloc[0].letters == len("ijklmnop ")
+    assert language._learn(sample[3:]).iloc[0].letters == 41
