@@ -3,6 +3,13 @@
 Each stage works on all documents that the one before it kept.  ``run`` writes
 what a stage returns to the shared folder before the next one reads it, so a
 lost executor or a failed stage never repeats earlier ones.
+
+Documents have ``doc_id, text, lang, source``; further columns, whatever their
+names, are kept up to the last stage, and ``n_chars`` is brought up to date if
+there is one.  Null texts and texts without a letter go in the first stage.
+Repeated rows and equal texts are duplicates, whatever their ids; of each group
+the longest original text stays, then that with the smallest id.  Missing ids
+and sources are values of their own.  An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -20,9 +27,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Without any labelled text to learn from, that is ``und``, and the documents stay.
     """
-    found = language.identify(docs, language.learn(docs))
+    others = {name: f"kept_{i}" for i, name in enumerate(docs.columns) if name not in ("text", "lang")}
+    found = language.identify(docs.withColumnsRenamed(others), language.learn(docs))
     has_letter = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return found.where(has_letter).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    filled = found.where(has_letter).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return filled.select(*(F.col(others.get(name, name)).alias(name) for name in docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,6 +47,8 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat, keep, cut or drop documents so that sources reach their target shares."""
     mixed = mixing.mixed_documents(docs)
+    if "n_chars" not in docs.columns:
+        return mixed
     return mixed.withColumn("n_chars", F.length("text").cast(mixed.schema["n_chars"].dataType))
 
 
