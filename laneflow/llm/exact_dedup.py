@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from laneflow.llm import fuse_filter
-from laneflow.llm.tables import stored, with_row_keys
+from laneflow.llm.tables import only_rows, stored, with_row_keys
 from laneflow.llm.words import whole_text, without_blanks
 
 BUCKET_TEXTS = 1_000_000
@@ -136,4 +136,4 @@ def without_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
     """The documents that stay, one of each group, with the columns of ``docs``."""
     keyed = with_row_keys(docs, "keyed-documents")
     kept = _grouped(keyed.select("row_key", "row.doc_id", "row.text"), loads).where("kept").select("row_key")
-    return keyed.join(stored(kept, "kept-rows"), "row_key", "left_semi").select("row.*")
+    return only_rows(keyed, kept).select("row.*")

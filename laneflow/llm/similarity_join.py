@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 from laneflow.llm.census import (REQUESTS, answers, batch, packed, packed_keys, requests, totals, unpacked,
                                  unpacked_keys)
 from laneflow.llm.components import components
-from laneflow.llm.tables import stored, with_row_keys
+from laneflow.llm.tables import only_rows, stored, with_row_keys
 from laneflow.llm.words import mixed, text_chunks, words
 
 SHINGLE = 5
@@ -53,8 +53,8 @@ SIMILAR = 80
 #: Cells of the sketch that orders runs; each knows about how often its runs occur.
 SKETCH_BITS = 22
 SKETCH_SLICES = 64
-BLOCK_RUNS = 500_000
-BUCKET_RUNS = 1_000_000
+BLOCK_RUNS = 250_000
+BUCKET_RUNS = 250_000
 
 SETS = "doc_id long, n_shingles long, key long, slice int, counts binary"
 BLOCKS = "block string, keys binary, sizes binary, firsts binary, runs binary, n_runs long"
@@ -414,5 +414,4 @@ def one_of_each_group(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     ids = keyed.select("row_key", F.col("row.doc_id").alias("doc_id"))
     first = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
              .groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")))
-    kept = stored(first.select("first.row_key"), "kept-rows")
-    return keyed.join(kept, "row_key", "left_semi").select("row.*")
+    return only_rows(keyed, first.select("first.row_key")).select("row.*")

@@ -37,3 +37,16 @@ def test_unlabelled_corpus_keeps_its_texts(spark, tmp_path):
     docs = spark.createDataFrame([(d[0], d[1], None, *d[3:]) for d in documents(n=40)], SCHEMA)
     out = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
     assert len(out) == sum(any(c.isalpha() for c in r.text or "") for r in docs.collect()) > 0
+
+
+def test_columns_may_clash_or_be_missing(spark, tmp_path):
+    """Columns named like those of a stage stay as they are, and ``n_chars`` is not needed."""
+    data = [(d[0], d[1], d[2], d[3], f"mine {d[0]}", d[0]) for d in documents(n=60)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, lang_pred string, score int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and dict(out.dtypes) == dict(docs.dtypes)
+        docs = corpus_pipeline.stored(out, "stage")
+        rows = docs.collect()
+        assert rows and all(r.lang_pred == f"mine {r.doc_id}" and r.score == r.doc_id for r in rows)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0
