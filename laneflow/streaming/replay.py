@@ -158,6 +158,16 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows that the windowed aggregates of a query dropped as late, in the micro-batches it still reports.
+
+    They are counted after partial aggregation, so at least as many reports were
+    late.  Spark keeps ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    """
+    return sum(operator.numRowsDroppedByWatermark for progress in query.recentProgress
+               for operator in progress.stateOperators)
+
+
 def run_to_end(query: StreamingQuery, marker: EndOfInput) -> None:
     """Let a running query process all available input, then the end-of-input marker.
 

@@ -18,6 +18,7 @@ from laneflow.streaming.replay import (
     EndOfInput,
     await_all,
     report_stream,
+    rows_dropped_as_late,
     run_to_end,
     start_to_files,
 )
@@ -79,6 +80,18 @@ def test_late_row_dropped_for_closed_window(spark, scratch):
     assert rows(got) == Counter([(10, 0, 4, 1), (3650, 0, 4, 3)])
 
 
+def test_dropped_rows_are_reported(spark, scratch):
+    for name, last, dropped in (("late", 20, True), ("in-time", 3900, False)):
+        src = f"{scratch}/{name}/src"
+        write_batches(spark, src, [[exit_line(10), exit_line(3700)], [exit_line(3800)], [exit_line(last)]])
+        marker = EndOfInput(spark, f"{scratch}/{name}/end")
+        result = exit_counts(report_stream(spark, f"{src}/*", max_files_per_trigger=1), 3600,
+                             EventTimeBuckets("0 seconds", marker))
+        query = start_to_files(result, f"{scratch}/{name}/out", f"{scratch}/{name}/cp", available_now=False)
+        run_to_end(query, marker)
+        assert (rows_dropped_as_late(query) > 0) == dropped
+
+
 def test_restart_from_checkpoint(spark, scratch):
     src, out, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
     marker = EndOfInput(spark, f"{scratch}/end")
