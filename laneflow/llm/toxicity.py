@@ -7,8 +7,8 @@ did not see the row (out of fold), as they will for new texts.
 
 Texts are judged as a whole: a word counts once, however often it occurs.  A
 null or empty text has no words and gets the base rates.  Rows without a label
-are not learned from; without any labelled row, no category can be learned and
-an error says so.  Every row is judged by itself.
+are not learned from; without any labelled row nothing is known, and all
+probabilities are null.  Every row is judged by itself.
 """
 
 from __future__ import annotations
@@ -135,8 +135,8 @@ def learn(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]) -> Da
 def predict(docs: DataFrame, models: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     """``doc_id`` and a probability per category, for every document."""
     rows = models.orderBy("place").collect()
-    if len(rows) != len(categories):
-        raise ValueError("there is no labelled document to learn from")
+    if not rows:
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(name) for name in categories))
     chain = []
     for row in rows:
         model = Linear.__new__(Linear)

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from laneflow.llm import toxicity
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, mild int, severe int"
@@ -38,8 +36,10 @@ def test_chain_recognises_held_out_texts(spark):
     assert all(0 <= p <= 1 for r in found for p in r[1:])
 
 
-def test_without_labels_there_is_an_error(spark):
-    docs = spark.createDataFrame([(1, "text")], DOCS)
+def test_without_labels_nothing_is_known(spark):
+    docs = spark.createDataFrame([(1, "text"), (1, "text"), (None, None)], DOCS)
     models = toxicity.learn(docs, spark.createDataFrame([], LABELS), ("mild", "severe"))
-    with pytest.raises(ValueError):
-        toxicity.predict(docs, models, ("mild", "severe"))
+    found = toxicity.predict(docs, models, ("mild", "severe"))
+    assert found.columns == ["doc_id", "mild", "severe"]
+    assert [(r.mild, r.severe) for r in found.collect()] == [(None, None)] * 3
+    assert toxicity.predict(docs.limit(0), models, ("mild", "severe")).collect() == []
