@@ -114,10 +114,15 @@ def write_ingest(lines: DataFrame, reports_path: str, quarantine_path: str) -> N
     failed task is retried by Spark and the output commit protocol keeps only
     one attempt's files.  An existing table is never overwritten, and if either
     exists, nothing is written.
+
+    Reports are ranged and sorted by segment, then time, so that a job on a few
+    segments skips most row groups by their statistics.  Ranges also cut by time,
+    which splits a busy segment.
     """
     require_new(lines.sparkSession, reports_path, quarantine_path)
     accepted, rejected = ingested(lines, fresh_path(lines.sparkSession, "ingest"))
-    accepted.write.mode("errorifexists").parquet(reports_path)
+    in_order = accepted.repartitionByRange("seg", "time", "line_no").sortWithinPartitions("seg", "time")
+    in_order.write.mode("errorifexists").parquet(reports_path)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
 
 

@@ -133,6 +133,29 @@ def test_ingest_job_keeps_file_and_line(spark, scratch):
     assert (last.line_no, last.time, last.seg, last.pos) == (4, 7, 5, None)
 
 
+def test_loaded_reports_can_be_skipped_by_segment(spark, scratch):
+    from pathlib import Path
+
+    from pyarrow.parquet import ParquetFile
+
+    from laneflow.plans.jobs import ingest_job
+    lines = [f"{t},{t % 50},60,0,1,0,{t * 7 % 100},{t}" for t in range(4000)]
+    write(f"{scratch}/raw/r1.csv", "\n".join(lines) + "\n")
+    # Small outputs would otherwise be merged into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reports, _ = ingest_job(spark, f"{scratch}/raw", f"{scratch}/reports", f"{scratch}/quarantine")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = []
+    for path in Path(f"{scratch}/reports").glob("*.parquet"):
+        footer = ParquetFile(path).metadata
+        seg = footer.schema.names.index("seg")
+        groups += [footer.row_group(i).column(seg).statistics for i in range(footer.num_row_groups)]
+    assert reports.count() == 4000 and len(groups) >= 8
+    assert sum(group.min <= 5 <= group.max for group in groups) <= len(groups) / 4
+
+
 def test_trusted_csv_reader(spark, scratch):
     from laneflow.operators.exits import exit_counts
     from laneflow.sources.csv import read_trusted_reports
