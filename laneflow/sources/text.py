@@ -68,3 +68,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1).cast("int")
         .alias("line_no"),
         "value")
+
+
+def text_line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns as :func:`read_text_lines` for every file that appears in the folder ``path``.
+
+    A stream cannot number the lines of a file that several tasks read, so each
+    file is one row until its lines are numbered.  A file must therefore fit into
+    a task's memory and hold less than 1 GB; larger ones go through the batch load.
+    """
+    files = spark.readStream.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
+    return (files.where("value <> ''").select(_name_below(path).alias("file_name"), F.posexplode(lines).alias("at", "value"))
+            .select("file_name", (F.col("at") + 1).alias("line_no"), "value"))

@@ -19,7 +19,8 @@ from laneflow.functions.time import EventTimeBuckets
 from laneflow.operators.exits import exit_counts
 from laneflow.operators.segments import CLOSED_HOURS_SCHEMA, closed_vehicle_hours, fastest_of_closed_hours
 from laneflow.operators.speeders import speeder_report
-from laneflow.sources.lines import EXIT_FIELDS, SEGMENT_FIELDS, SPEEDER_FIELDS, guarded_reports
+from laneflow.sources.lines import EXIT_FIELDS, SEGMENT_FIELDS, SPEEDER_FIELDS, guarded_reports, ingest_report_lines
+from laneflow.sources.text import text_line_stream
 from laneflow.streaming.replay import make_folder, start_to_files
 
 
@@ -81,6 +82,14 @@ def start_segment_streams(spark: SparkSession, input_dir: str, speeds_dir: str,
             _start(fastest, fastest_dir, f"{checkpoint_dir}/fastest", False))
 
 
+def start_ingest_streams(spark: SparkSession, input_dir: str, reports_dir: str, quarantine_dir: str,
+                         checkpoint_dir: str, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Load new text files into typed reports and a quarantine, both with file name and line number."""
+    accepted, rejected = ingest_report_lines(text_line_stream(spark, input_dir))
+    return (start_to_files(accepted, reports_dir, f"{checkpoint_dir}/reports", available_now=available_now),
+            start_to_files(rejected, quarantine_dir, f"{checkpoint_dir}/quarantine", available_now=available_now))
+
+
 def main(argv=None) -> None:
     """Start a report job over a folder of text files and run until stopped.
 

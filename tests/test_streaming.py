@@ -161,6 +161,29 @@ def test_text_stream_jobs(spark, scratch):
         assert rows(read_csv_lines(spark, f"{scratch}/{folder}")) == rows(lines)
 
 
+def test_streamed_text_files_load_like_the_batch_ingest(spark, scratch):
+    from laneflow.plans.jobs import ingest_job
+    from laneflow.streaming.jobs import start_ingest_streams
+    # Made-up files with bad lines, blank lines, other line ends and none at the end.
+    files = {"a.csv": "1,2,3,4,4,0,7,8\n\nx\n5,2,3,4,4,0,7\n", "b.csv": "6,2,3,4,4,0,7,8\r\n7,2,3,4,4,0,7,8",
+             "c.csv": "", "d.csv": "\n", "e.csv": "\n\n8,2,3,4,4,0,7,8\n\n"}
+
+    def load():
+        await_all(*start_ingest_streams(spark, f"{scratch}/in", f"{scratch}/reports", f"{scratch}/quarantine",
+                                        f"{scratch}/cp", available_now=True))
+
+    os.makedirs(f"{scratch}/in")
+    for i, (name, text) in enumerate(files.items()):
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+        if i in (1, 4):
+            load()
+    batch = ingest_job(spark, f"{scratch}/in", f"{scratch}/r", f"{scratch}/q")
+    for folder, expected in zip(("reports", "quarantine"), batch):
+        assert expected.count() > 3
+        assert rows(spark.read.parquet(f"{scratch}/{folder}")) == rows(expected)
+
+
 def test_text_stream_fails_on_bad_line(spark, scratch):
     from laneflow.streaming.jobs import start_exit_count_stream
     write_text(f"{scratch}/in/a.csv", GOLDEN)
