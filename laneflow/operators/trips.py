@@ -21,7 +21,7 @@ MAX_GAP = 60
 MEETING_SECONDS = 600
 
 
-def _in_runs(seconds: DataFrame, by: list[str], max_gap: int) -> DataFrame:
+def in_runs(seconds: DataFrame, by: list[str], max_gap: int) -> DataFrame:
     """Number the runs (``_run``) of each group from its rows, one for each ``time``."""
     line = Window.partitionBy(*by).orderBy("time")
     begins = F.col("time").cast("long") - F.lag("time").over(line) > max_gap
@@ -40,7 +40,7 @@ def vehicle_trips(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     seconds = reports.groupBy(*by, "time").agg(
         F.min("seg").alias("seg"), F.count(F.lit(1)).alias("n"), F.sum("spd").alias("total"),
         F.max(F.col("lane") == EXIT_LANE).alias("exit_lane"))
-    trips = _in_runs(seconds, by, max_gap).groupBy(*by, "_run").agg(
+    trips = in_runs(seconds, by, max_gap).groupBy(*by, "_run").agg(
         F.min("time").alias("start_time"), F.max("time").alias("end_time"),
         F.min_by("seg", "time").alias("entry_seg"), F.max_by("seg", "time").alias("exit_seg"),
         F.sum("n").alias("report_count"), F.sum("total").alias("total"), F.max("exit_lane").alias("exited"))
@@ -57,7 +57,7 @@ def stopped_vehicles(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     place = ["xway", "dir", "seg"]
     by = ["vid", *place, "pos"]
     seconds = reports.where(F.col("pos").isNotNull()).select(*by, "time").distinct()
-    stops = stored(_in_runs(seconds, by, max_gap).groupBy(*by, "_run")
+    stops = stored(in_runs(seconds, by, max_gap).groupBy(*by, "_run")
                    .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"))
                    .where("end_time > start_time").drop("_run"), "stops")
 
@@ -93,7 +93,7 @@ def stretch_passage_speeders(reports: DataFrame, speed: int, start_segment: int,
     seconds = on_stretch.groupBy(*by, "time").agg(
         F.min("pos").alias("low"), F.max("pos").alias("high"),
         F.max(F.col("seg") == start_segment).alias("enters"), F.max(F.col("seg") == end_segment).alias("leaves"))
-    passages = _in_runs(seconds, by, max_gap).groupBy(*by, "_run").agg(
+    passages = in_runs(seconds, by, max_gap).groupBy(*by, "_run").agg(
         F.min("time").alias("first_time"), F.max("time").alias("last_time"),
         F.min_by("low", "time").alias("low"), F.max_by("high", "time").alias("high"),
         F.min_by("enters", "time").alias("enters"), F.max_by("leaves", "time").alias("leaves"))

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laneflow.functions.time import BATCH
-from laneflow.operators import audits, checks, exits, filters, late, segments, speeders, traffic, trips
+from laneflow.operators import (audits, checks, exits, filters, jams, late, passages, segments, speeders, traffic,
+                                trips)
 from laneflow.plans import runs
 from laneflow.sources import lines as line_ops
 from laneflow.sources.storage import fresh_path
 from laneflow.sources.tables import (
     position_reports,
+    read_table,
     report_lines,
     segment_checks,
     speed_checks,
@@ -265,3 +267,23 @@ def stopped_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 def stretch_passage_speeders(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles that drove the standard stretch too fast by distance over elapsed time."""
     return trips.stretch_passage_speeders(position_reports(spark, folder), SPEED, START_SEGMENT, END_SEGMENT)
+
+
+def toll_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """What each vehicle owes per expressway, at prices that rise with the traffic."""
+    return passages.toll_bills(position_reports(spark, folder))
+
+
+def travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median travel time from every segment to every later one, by hour of departure."""
+    return passages.travel_times(position_reports(spark, folder))
+
+
+def traffic_jams(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected stretches of slow road and time, with the vehicles caught in them."""
+    return jams.traffic_jams(position_reports(spark, folder))
+
+
+def lateness_allowances(spark: SparkSession, folder: str) -> DataFrame:
+    """Exit-lane reports that an hourly stream would lose at each lateness allowance."""
+    return late.lateness_allowances(read_table(spark, folder, "line_arrivals"))

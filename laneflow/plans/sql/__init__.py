@@ -102,6 +102,18 @@ seen AS (SELECT *, max("time") OVER (PARTITION BY file_name ORDER BY line_no
 SELECT file_name, line_no, "time" FROM seen
 WHERE prior >= (floor("time" / 3600) + 1) * 3600"""
 
+LATENESS_ALLOWANCES = f"""WITH pieces AS (
+  SELECT arrived, string_split(translate(value, '{UNICODE_DIGITS}', '{ASCII_DIGITS}'), ',') AS p FROM line_arrivals),
+fields AS (SELECT arrived, {_field(0)}, {_field(3)}, {_field(4)} FROM pieces),
+seen AS (SELECT (floor(f0 / 3600) + 1) * 3600 AS hour_end,
+                max(f0) OVER (ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+         FROM fields WHERE f0 IS NOT NULL AND f3 IS NOT NULL AND f4 = 4),
+needed AS (SELECT CASE WHEN latest >= hour_end THEN (floor((latest - hour_end) / 60) + 1) * 60 ELSE 0 END AS allowance
+           FROM seen)
+SELECT CAST(allowance AS BIGINT) AS allowance_seconds, count(*) AS report_count,
+       CAST(sum(count(*)) OVER () - sum(count(*)) OVER (ORDER BY allowance) AS BIGINT) AS dropped_count
+FROM needed GROUP BY allowance"""
+
 LINE_SQL = {
     "report_line_check": REPORT_LINE_CHECK,
     "report_ingest": REPORT_INGEST,
@@ -113,6 +125,7 @@ LINE_SQL = {
     "segment_speeds_run": SEGMENT_SPEEDS_RUN,
     "segment_fastest_run": SEGMENT_FASTEST_RUN,
     "late_line_audit": LATE_LINE_AUDIT,
+    "lateness_allowances": LATENESS_ALLOWANCES,
 }
 
 

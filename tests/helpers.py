@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneflow.sources.tables import REPORT_SCHEMA
 
-TABLES = ("position_reports", "report_lines", "speed_checks", "segment_checks")
+TABLES = ("position_reports", "report_lines", "line_arrivals", "speed_checks", "segment_checks")
 
 
 def rows(df: DataFrame) -> Counter:
