@@ -42,7 +42,7 @@ from laneflow.llm.tables import stored
 from laneflow.llm.words import mixed, text_chunks, words
 
 #: Strengths for contexts of one word, two words and so on.
-STRENGTHS = (200.0, 20.0)
+STRENGTHS = (200.0, 5.0)
 #: Words in the longest runs that are counted.
 ORDER = len(STRENGTHS) + 1
 #: Long texts are read in pieces of so many words side by side.
