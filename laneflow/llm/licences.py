@@ -6,6 +6,10 @@ A template is compared with every passage of its own length, cut to the first
 and last bigram that it shares.  Before that, its size rules it
 out: a passage with ``h`` shared bigrams can reach at most ``2h / (h + size)``.
 
+Notices differ from those of other versions in a number only.  So a template of
+at most ``NOTICE_WORDS`` words also needs all its pairs with a number, and that
+with the name in a line for machines (``SPDX-License-Identifier``).
+
 A text has every passage that reaches ``LEAST_DICE``.  Of overlapping ones, that
 counts which shares most bigrams with its template beyond those that only one of
 both has; so a whole licence counts before a notice inside it.  Null and empty texts
@@ -25,6 +29,7 @@ from pyspark.sql.types import StructType
 from laneflow.llm.words import IS_WORD, mixed, text_chunks, words
 
 LEAST_DICE = 0.8
+NOTICE_WORDS = 60
 
 #: GNU licences by SPDX identifier: name and version.
 _GNU = {
@@ -49,12 +54,20 @@ def _notices() -> dict[str, list[str]]:
             "Licensed under the Apache License, Version 2.0.",
             "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
             "compliance with the License. You may obtain a copy of the License at"],
-        "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        "Apache-1.0": ["Licensed under the Apache License, Version 1.0."],
+        "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
+        "MPL-1.1": ["Licensed under the Mozilla Public License, Version 1.1.", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
                     "\"License\"); you may not use this file except in compliance with the License."],
-        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.",
+                    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
         "CC0-1.0": ["Licensed under CC0 1.0.",
                     "This work is licensed under a Creative Commons CC0 1.0 Universal License."],
     }
+    for version in ("1.1", "1.2", "1.3"):
+        notices[f"GFDL-{version}"] = [
+            f"This work is licensed under the GNU Free Documentation License, version {version}.",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version} or any later version published by the Free Software Foundation"]
     for version in ("1.0", "2.0"):
         notices[f"EPL-{version}"] = [
             "This program and the accompanying materials are made available under the terms of the Eclipse Public "
@@ -76,8 +89,12 @@ def _notices() -> dict[str, list[str]]:
 def _templates() -> dict[str, tuple[str, ...]]:
     """Notices, followed by the whole text where the folder ``licence_texts`` has it."""
     known = _notices()
-    for file in sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name):
-        known.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    files = {file.name.removesuffix(".txt"): file for file in (resources.files(__package__) / "licence_texts").iterdir()}
+    for licence in sorted(known.keys() | files.keys()):
+        texts = known.setdefault(licence, [])
+        texts.append(f"SPDX-License-Identifier: {licence}")
+        if licence in files:
+            texts.append(files[licence].read_text("utf-8"))
     return {licence: tuple(texts) for licence, texts in known.items()}
 
 
@@ -96,6 +113,17 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, pairs, np.uint64(0)), cut.text[:-1]
 
 
+def _decisive(text: str) -> np.ndarray:
+    """The keys of the pairs that tell a notice from those of other licences and versions."""
+    cut, data = words(pa.array([text]), _LETTERS), text.encode()
+    if len(cut.key) > NOTICE_WORDS:
+        return np.zeros(0, np.uint64)
+    named = [data[a:b].lower() for a, b in zip(cut.start, cut.end)]
+    decisive = [first == b"identifier" or any(chr(c).isdigit() for c in first + second)
+                for first, second in zip(named, named[1:])]
+    return _bigrams(pa.array([text]))[0][np.array(decisive, bool)]
+
+
 def _distinct(begin: np.ndarray, end: np.ndarray, places: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     """How many different pairs each span has at ``places``; ``earlier`` is where the same pair came last.
 
@@ -130,13 +158,17 @@ class Templates:
         for has, (_, pairs) in zip(self.has, named):
             has[np.searchsorted(self.pairs, pairs)] = True
         self.sizes = self.has.sum(axis=1)
+        self.decisive = np.zeros_like(self.has)
+        for decisive, text in zip(self.decisive, (text for texts in templates.values() for text in texts)):
+            decisive[np.searchsorted(self.pairs, _decisive(text))] = True
 
     def passages(self, pairs: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """All passages that reach ``LEAST_DICE``: columns text, gain, begin, end, template and Dice coefficient."""
         number = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         hits = np.flatnonzero(self.pairs[number] == pairs)
         number, earlier, found = number[hits], None, [np.zeros((0, 6))]
-        for template, (has, length, size) in enumerate(zip(self.has, self.lengths, self.sizes)):
+        for template, (has, length, size, decisive) in enumerate(
+                zip(self.has, self.lengths, self.sizes, self.decisive)):
             at = hits[has[number]]
             if (2 - LEAST_DICE) * len(at) < LEAST_DICE * size:
                 continue
@@ -153,6 +185,9 @@ class Templates:
             every = _distinct(begin, end, covered, earlier[covered])
             dice = 2 * shared / (every + size)
             good = dice >= LEAST_DICE
+            if decisive.any():
+                needed = hits[decisive[number]]
+                good &= _distinct(begin, end, needed, earlier[needed]) == decisive.sum()
             columns = owner[begin], 3 * shared - every - size, begin, end, np.full(len(begin), template), dice
             found.append(np.column_stack(columns)[good])
         return np.concatenate(found)

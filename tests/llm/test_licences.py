@@ -28,17 +28,31 @@ def test_planted_licences_are_found(spark):
 
 
 def test_dice_matches_a_plain_comparison(spark):
-    text = "We say: licensed under the Apache Licence, version 2.0, and no more"
-    row, = licences.licences(spark.createDataFrame([(1, text, None, None, 0)], SCHEMA)).collect() or [None]
-    template = set(bigrams("Licensed under the Apache License, Version 2.0."))
+    text = "We say: this work is licensed under a GNU General Public License, version 3, and no more"
+    row, = licences.licences(spark.createDataFrame([(1, text, None, None, 0)], SCHEMA)).collect()
+    template = set(bigrams("This work is licensed under the GNU General Public License, version 3."))
     tokens = re.findall(r"[a-z0-9]+", text.lower())
-    passage = set(bigrams(" ".join(tokens[row.first_word:row.first_word + row.n_words]))) if row else set()
+    passage = set(bigrams(" ".join(tokens[row.first_word:row.first_word + row.n_words])))
     dice = 2 * len(template & passage) / (len(template) + len(passage))
-    assert row is None or abs(row.dice - dice) < 1e-9
+    assert row.dice < 1 and abs(row.dice - dice) < 1e-9
+
+
+def test_no_licence_gets_the_name_of_a_relative(spark):
+    texts = {"Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+             "Licensed under the Eclipse Public License, version 3.0.": [],
+             "Licensed under the Mozilla Public License, Version 2.0.": ["MPL-2.0"],
+             "SPDX-License-Identifier: MIT": ["MIT"],
+             "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+             "SPDX-License-Identifier: Made-Up": [],
+             "This work is licensed under the GNU Free Documentation License, version 1.2.": ["GFDL-1.2"],
+             "This work is licensed under the GNU General Public License, version 7.": []}
+    df = spark.createDataFrame([(i, text, None, None, 0) for i, text in enumerate(texts)], SCHEMA)
+    found = licences.licences(df).collect()
+    assert [[r.licence for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
 
 
 def test_notice_with_a_changed_word_is_still_found(spark):
-    text = licences.TEMPLATES["MIT"][2].replace("hereby", "herewith")
+    text = licences.TEMPLATES["MIT"][-1].replace("hereby", "herewith")
     row, = licences.licences(spark.createDataFrame([(1, text, None, None, 0)], SCHEMA)).collect()
     assert row.licence == "MIT" and 0.9 < row.dice < 1
 
