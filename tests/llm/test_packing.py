@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from laneflow.llm import packing
 from tests.llm.rows import SCHEMA, documents, words
 
@@ -8,7 +10,7 @@ from tests.llm.rows import SCHEMA, documents, words
 def test_pieces_cover_every_word_once_without_conflicts(spark):
     data = documents(n=250)
     df = spark.createDataFrame(data, SCHEMA).selectExpr("*", "1 as size", "1 as copies", "1 as shard")
-    pieces = packing.pack(df, room=100, shard_rows=60).collect()
+    pieces = packing.pack(df, room=100, shard_rows=60, source_pieces=1).collect()
     doc = {d[0]: d for d in data}
     covered, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -26,6 +28,27 @@ def test_pieces_cover_every_word_once_without_conflicts(spark):
         assert len(set(sources)) == len(sources) and len(set(texts)) == len(texts)
 
 
+@pytest.mark.parametrize("sources", [1, 3, 20])
+def test_sequences_are_full_and_sources_mixed(spark, sources):
+    rng = random.Random(sources)
+    data = [(i, " ".join(f"w{i}x{j}" for j in range(rng.choice([3, 20, 60, 150, 700]))), None,
+             f"s{min(rng.randrange(sources), rng.randrange(sources))}", 0) for i in range(600)]
+    pieces = packing.pack(spark.createDataFrame(data, SCHEMA), room=500).toPandas()
+    filled = (pieces["end"] - pieces["begin"]).groupby(pieces["sequence"]).sum()
+    assert filled.mean() > 0.97 * 500
+    pieces["source"] = pieces["doc_id"].map({d[0]: d[3] for d in data})
+    rest = pieces[~pieces["sequence"].str.contains("w")]
+    most = rest.groupby(["sequence", "source"]).size().groupby("source").max()
+    even = rest.groupby("source").size() / rest["sequence"].nunique()
+    assert (most <= packing.EVENNESS * even * 1.1 + 1).all()
+
+
+def test_texts_of_one_cluster_never_share_a_sequence(spark):
+    data = [(i, f"made up text number {i}", None, None, i % 5) for i in range(60)]
+    pieces = packing.pack(spark.createDataFrame(data, SCHEMA), room=100, cluster="n_chars").collect()
+    assert len({(p.sequence, p.doc_id % 5) for p in pieces}) == len(pieces) == 60
+
+
 def test_best_fit_matches_a_plain_search():
     rng = random.Random(6)
     for _ in range(200):
