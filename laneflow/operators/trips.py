@@ -17,7 +17,7 @@ from laneflow.operators.filters import EASTBOUND, EXIT_LANE
 from laneflow.sources.storage import stored
 
 MAX_GAP = 60
-#: Stops meet others of their segment in blocks of so many seconds.
+#: Stops meet gaps between stops in blocks of so many seconds.
 MEETING_SECONDS = 600
 
 
@@ -64,20 +64,47 @@ def stopped_vehicles(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     # Stops of one vehicle that overlap count once, wherever in the segment they are.
     line = Window.partitionBy(*place, "vid").orderBy("start_time", "end_time", "pos")
     before = F.max("end_time").over(line.rowsBetween(Window.unboundedPreceding, -1))
-    standing = (stops.withColumn("_begins", F.coalesce((F.col("start_time") > before).cast("int"), F.lit(0)))
-                .withColumn("_run", F.sum("_begins").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy(*place, F.col("vid").alias("other"), "_run")
-                .agg(F.min("start_time").alias("since"), F.max("end_time").alias("until")).drop("_run"))
-
-    def blocks(start: str, end: str):
-        return F.explode(F.sequence(F.floor(F.col(start) / MEETING_SECONDS), F.floor(F.col(end) / MEETING_SECONDS)))
-
-    # A vehicle meets itself, so every stop finds at least one.
-    met = (stops.withColumn("_block", blocks("start_time", "end_time"))
-           .join(standing.withColumn("_block", blocks("since", "until")), [*place, "_block"])
-           .where("since <= end_time and start_time <= until"))
-    return (met.groupBy(*by, "start_time", "end_time")
-            .agg((F.countDistinct("other") - 1).alias("other_vehicles")))
+    standing = stored(stops.withColumn("_begins", F.coalesce((F.col("start_time") > before).cast("int"), F.lit(0)))
+                      .withColumn("_run", F.sum("_begins").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+                      .groupBy(*place, "vid", "_run")
+                      .agg(F.min("start_time").alias("since"), F.max("end_time").alias("until")).drop("_run"), "standing")
+    periods = stops.select(*place, "start_time", "end_time").distinct()
+    # Of the vehicles that stood there, the stop itself always finds its own.
+    others = F.col("_vehicles") - 1
+    return (stops.join(_standing_meanwhile(standing, periods, place), [*place, "start_time", "end_time"])
+            .select(*by, "start_time", "end_time", others.alias("other_vehicles")))
+
+
+def _standing_meanwhile(standing: DataFrame, periods: DataFrame, place: list[str]) -> DataFrame:
+    """``periods`` with ``_vehicles``, how many vehicles stood at the place at some time of each.
+
+    Vehicles never meet each other one by one.  Those that began to stand by the
+    end of a period, less those that had left before it, are two running counts
+    with a row per second.  A vehicle that left and stood again within the period
+    is in them once more for each such gap; equal gaps are counted as one row.
+    """
+    zero, one = F.lit(0), F.lit(1)
+    moments = (standing.select(*place, F.col("since").alias("time"), one.alias("came"), zero.alias("left"))
+               .union(standing.select(*place, F.col("until") + 1, zero, one))
+               .union(periods.select(*place, "start_time", zero, zero))
+               .union(periods.select(*place, "end_time", zero, zero)))
+    until_now = Window.partitionBy(*place).orderBy("time")
+    counts = moments.groupBy(*place, "time").agg(F.sum("came").alias("came"), F.sum("left").alias("left")).select(
+        *place, "time", F.sum("came").over(until_now).alias("came"), F.sum("left").over(until_now).alias("left"))
+
+    again = F.lead("since").over(Window.partitionBy(*place, "vid").orderBy("since"))
+    gaps = (standing.select(*place, F.col("until").alias("gone"), again.alias("back")).where("back is not null")
+            .groupBy(*place, "gone", "back").agg(F.count("*").alias("_n")))
+    first, last = (F.floor(F.col(edge) / MEETING_SECONDS) for edge in ("start_time", "end_time"))
+    repeated = (periods.withColumn("_block", F.explode(F.sequence(first, last)))
+                .join(gaps.withColumn("_block", F.floor(F.col("gone") / MEETING_SECONDS)), [*place, "_block"])
+                .where("start_time <= gone and back <= end_time")
+                .groupBy(*place, "start_time", "end_time").agg(F.sum("_n").alias("_again")))
+    return (periods.join(counts.select(*place, F.col("time").alias("end_time"), "came"), [*place, "end_time"])
+            .join(counts.select(*place, F.col("time").alias("start_time"), "left"), [*place, "start_time"])
+            .join(repeated, [*place, "start_time", "end_time"], "left")
+            .select(*place, "start_time", "end_time",
+                    (F.col("came") - F.col("left") - F.coalesce("_again", zero)).alias("_vehicles")))
 
 
 def stretch_passage_speeders(reports: DataFrame, speed: int, start_segment: int, end_segment: int,

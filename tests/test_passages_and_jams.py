@@ -94,8 +94,21 @@ def test_traffic_jams(spark, seed):
     assert rows(traffic_jams(reports_df(spark, reports))) == expected
 
 
-def test_stopped_vehicles(spark):
-    reports = drives(4, 120)
+def stop_and_go(seed):
+    """A made-up jam: one segment where vehicles stand, creep on and stand again."""
+    rng = random.Random(seed)
+    found = []
+    for vid in range(25):
+        time, pos = rng.randrange(300), 5280 * 4
+        for _ in range(25):
+            found.append((time, vid, 0, 0, 1, 0, 4, pos))
+            time += rng.choice([30, 30, 45, 90])
+            pos += rng.choice([0, 0, 0, 1])
+    return found
+
+
+@pytest.mark.parametrize("reports", [drives(4, 120), stop_and_go(1)], ids=["drives", "jam"])
+def test_stopped_vehicles(spark, reports):
     seconds = defaultdict(set)
     for time, vid, _, xway, _, direction, seg, pos in reports:
         if pos is not None:
