@@ -30,7 +30,7 @@ from laneflow.sources.tables import (
     speed_checks,
     table_path,
 )
-from laneflow.streaming import late
+from laneflow.streaming import hazards, late
 from laneflow.streaming.buckets import RowWindowBuckets
 from laneflow.streaming.replay import (
     EndOfInput,
@@ -223,3 +223,19 @@ def stream_late_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = late.dropped_per_batch(report_stream(spark, hours, late.BATCH_HOURS_SCHEMA))
     await_all(start_to_files(counts, f"{work}/out", f"{work}/checkpoint", state_partitions=1))
     return spark.read.schema(late.COUNTS_SCHEMA).parquet(f"{work}/out")
+
+
+def hazard_warnings(spark: SparkSession, reports: Callable[[], DataFrame]) -> DataFrame:
+    """Warnings of standing vehicles ahead; ``reports`` opens the stream of reports, which is read twice."""
+    work = fresh_path(spark, "stream-hazard-warnings")
+    standing = replay_to_files(spark, reports(), hazards.standing_vehicles, f"{work}/standing")
+    found = replay_to_files(spark, report_stream(spark, standing, hazards.STANDING_SCHEMA), hazards.hazards,
+                            f"{work}/hazards")
+    warned = hazards.warnings(reports(), report_stream(spark, found, hazards.HAZARD_SCHEMA), RUN_LATENESS)
+    await_all(start_to_files(warned, f"{work}/out", f"{work}/checkpoint", state_partitions=replay_partitions(spark)))
+    return spark.read.schema(warned.schema).parquet(f"{work}/out")
+
+
+def stream_hazard_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles warned that another one is standing still a few segments ahead, each warning once."""
+    return hazard_warnings(spark, lambda: _reports(spark, folder))
