@@ -17,6 +17,8 @@ MINUTE = 60
 HOUR = 3600
 #: Price of a segment without traffic, in cents; every vehicle there adds one.
 BASE_CENTS = 10
+#: Travel times take about so many reports in one task: each brings a passage for every segment before it.
+TASK_REPORTS = 500_000
 
 TRIP = ["vid", "xway", "dir"]
 
@@ -51,9 +53,11 @@ def travel_times(reports: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 
     A trip has one row per segment of the road, so the pairs it gives are bounded
     by the length of the road.  They are counted by duration before any shuffle;
-    the median is read off these counts.
+    the median is read off these counts.  Trips are dealt out to more tasks the
+    more reports there are, so the counts that one task holds don't grow.
     """
-    reached = segments_reached(_places(reports), max_gap)
+    tasks = max(reports.sparkSession.sparkContext.defaultParallelism, reports.count() // TASK_REPORTS)
+    reached = segments_reached(_places(reports).repartition(tasks, *TRIP), max_gap)
     trips = reached.groupBy(*TRIP, "_run").agg(F.collect_list(F.struct("seg", "time")).alias("_stops"))
     starts = trips.select("xway", "dir", "_stops", F.explode("_stops").alias("_from"))
 

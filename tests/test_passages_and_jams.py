@@ -72,6 +72,16 @@ def test_travel_times(spark, seed):
     assert expected and rows(travel_times(reports_df(spark, reports))) == expected
 
 
+def test_travel_times_take_more_tasks_for_more_reports(spark, monkeypatch):
+    reports = reports_df(spark, drives(4, 30)).coalesce(1)
+    expected = rows(travel_times(reports))
+    monkeypatch.setattr("laneflow.operators.passages.TASK_REPORTS", 2)
+    found = travel_times(reports)
+    tasks = reports.count() // 2
+    assert tasks > 50 and f", {tasks})" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == expected
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_traffic_jams(spark, seed):
     reports = drives(seed, 40)
