@@ -1,21 +1,17 @@
-"""Warn vehicles that another one is standing still a few segments ahead, while reports arrive.
+"""Warn vehicles that another one is standing still a few segments ahead.
 
-Three streams, each with its own checkpoint, hand their results on as tables:
-
-1. Reports of one vehicle at one position are gathered in overlapping windows,
-   which tell the seconds at which it stands.
-2. For each segment and second, only the smallest and the largest id of the
-   standing vehicles stay.  That is enough to know whether another vehicle than a
-   given one stands there, however long the jam is.
-3. Reports meet the standing vehicles ahead of them, and each warning is sent once.
+For each segment and second, only the smallest and the largest id of the vehicles
+standing there are kept.  That is enough to know whether another vehicle than a
+given one stands there, however long the jam is.  What can be seen from a segment
+within a minute is one short list, which every report there looks up: its length
+is bounded by the road ahead, not by the traffic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneflow.functions.time import EVENT_TIME_SHIFT, event_time
 from laneflow.operators.filters import EASTBOUND
 
 #: A vehicle stands if it was at the same position at most so many seconds before.
@@ -23,46 +19,43 @@ STILL_SECONDS = 60
 #: How long a standing vehicle is warned of, and how many segments ahead.
 WARN_SECONDS = 30
 SEGMENTS_AHEAD = 4
+MINUTE = 60
 
-STANDING_SCHEMA = "xway int, dir int, seg int, vid int, time int"
-HAZARD_SCHEMA = "xway int, dir int, seg int, time int, lowest int, highest int"
-
+ROAD = ["xway", "dir", "seg"]
 
-def standing_vehicles(reports: DataFrame, buckets) -> DataFrame:
-    """``xway, dir, seg, vid, time`` of every second at which a vehicle is seen standing.
 
-    A second may come twice, once from each of the windows that it is in.
-    """
-    located = buckets.prepare(reports.where(F.col("pos").isNotNull()).select("time", "vid", "xway", "dir", "seg", "pos"))
-    length = 2 * STILL_SECONDS
-    windows = F.window("event_time", f"{length} seconds", f"{STILL_SECONDS} seconds",
-                       f"{EVENT_TIME_SHIFT % STILL_SECONDS} seconds")
-    seen = located.groupBy("vid", "xway", "dir", "seg", "pos", windows).agg(F.collect_set("time").alias("times"))
-    stands = F.filter("times", lambda now: F.exists(
-        "times", lambda before: (now > before) & (now.cast("long") - before <= STILL_SECONDS)))
-    return seen.select("xway", "dir", "seg", "vid", F.explode(stands).alias("time"))
+def standing_vehicles(reports: DataFrame) -> DataFrame:
+    """``xway, dir, seg, vid, time`` of every report of a vehicle that stands."""
+    before = Window.partitionBy("vid", *ROAD, "pos").orderBy(F.col("time").cast("long")).rangeBetween(-STILL_SECONDS, -1)
+    return (reports.where(F.col("pos").isNotNull()).select(*ROAD, "vid", "time", F.count("*").over(before).alias("_before"))
+            .where("_before > 0").drop("_before"))
 
 
-def hazards(standing: DataFrame, buckets) -> DataFrame:
-    """``xway, dir, seg, time`` with the lowest and the highest id of the vehicles standing there then."""
-    return (buckets.prepare(standing).groupBy(buckets.key(1), "xway", "dir", "seg")
+def hazards_in_sight(standing: DataFrame) -> DataFrame:
+    """``xway, dir, seg, _minute`` with the list ``_hazards`` of what stands ahead of that segment around then."""
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS_AHEAD)))
+    step = F.when(F.col("dir") == EASTBOUND, 1).otherwise(-1)
+    since = F.col("since").cast("long")
+    minutes = F.sequence(F.floor(since / MINUTE), F.floor((since + WARN_SECONDS) / MINUTE))
+    return (standing.groupBy(*ROAD, F.col("time").alias("since"))
             .agg(F.min("vid").alias("lowest"), F.max("vid").alias("highest"))
-            .select("xway", "dir", "seg", buckets.window_start(1).alias("time"), "lowest", "highest"))
+            .select("*", ahead.alias("_ahead"))
+            .select("xway", "dir", (F.col("seg") - step * F.col("_ahead")).alias("seg"), F.explode(minutes).alias("_minute"),
+                    F.struct("since", F.col("seg").alias("hazard_seg"), "lowest", "highest").alias("_hazard"))
+            .groupBy(*ROAD, "_minute").agg(F.collect_list("_hazard").alias("_hazards")))
 
 
-def warnings(reports: DataFrame, found: DataFrame, lateness: str) -> DataFrame:
+def warnings(reports: DataFrame) -> DataFrame:
     """Every report with another vehicle standing ahead: ``time, vid, xway, dir, seg, hazard_seg``, each once."""
-    step = F.when(F.col("dir") == EASTBOUND, 1).otherwise(-1)
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS_AHEAD)))
-    driving = (reports.select("time", "vid", "xway", "dir", "seg", ahead.alias("_ahead"))
-               .withColumn("hazard_seg", F.col("seg") + step * F.col("_ahead")).drop("_ahead")
-               .withColumn("event_time", event_time("time")).withWatermark("event_time", lateness))
-    standing = found.select(F.col("xway").alias("_xway"), F.col("dir").alias("_dir"), F.col("seg").alias("_seg"),
-                            event_time("time").alias("_since"), "lowest", "highest").withWatermark("_since", lateness)
-    recent = F.expr(f"event_time >= _since AND event_time <= _since + INTERVAL {WARN_SECONDS} SECONDS")
-    same_road = (F.col("xway") == F.col("_xway")) & (F.col("dir") == F.col("_dir")) & (
-        F.col("hazard_seg") == F.col("_seg"))
-    other = (F.col("vid") != F.col("lowest")) | (F.col("vid") != F.col("highest"))
-    columns = ["time", "vid", "xway", "dir", "seg", "hazard_seg"]
-    return (driving.join(standing, same_road & recent & other).select(*columns, "event_time")
-            .dropDuplicates([*columns, "event_time"]).select(*columns))
+    key = [*ROAD, "_minute"]
+    # Dealt out by the key of the join first, so that repeated reports are dropped without another shuffle.
+    driving = (reports.select("time", "vid", *ROAD, F.floor(F.col("time") / MINUTE).alias("_minute"))
+               .repartition(*key).distinct())
+
+    def is_warned_of(hazard):
+        age = F.col("time").cast("long") - hazard.since
+        return age.between(0, WARN_SECONDS) & ((F.col("vid") != hazard.lowest) | (F.col("vid") != hazard.highest))
+
+    segments = F.array_distinct(F.transform(F.filter("_hazards", is_warned_of), lambda hazard: hazard.hazard_seg))
+    return (driving.join(hazards_in_sight(standing_vehicles(reports)), key)
+            .select("time", "vid", *ROAD, F.explode(segments).alias("hazard_seg")))

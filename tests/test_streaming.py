@@ -273,3 +273,20 @@ def test_queries_read_bounded_batches(spark, scratch, monkeypatch):
     reports = reports_df(spark, GOLDEN * 3).repartition(4)
     reports.write.parquet(f"{scratch}/position_reports.parquet")
     assert rows(queries.stream_exit_counts(spark, scratch)) == rows(exit_counts(reports, 3600, BATCH))
+
+
+@pytest.mark.parametrize("name", ["stream_hazard_warnings"])
+def test_state_has_a_row_per_hour_at_most(spark, scratch, monkeypatch, name):
+    from laneflow.streaming import queries
+    started = []
+
+    def start(*args, **options):
+        started.append(start_to_files(*args, **options))
+        return started[-1]
+
+    monkeypatch.setattr(queries, "start_to_files", start)
+    reports = [(t, vid, 50, 0, 1, 0, vid % 9, 100 * vid) for vid in range(40) for t in range(0, 7200, 900)]
+    reports_df(spark, reports).write.parquet(f"{scratch}/position_reports.parquet")
+    getattr(queries, name)(spark, scratch)
+    state = [op.numRowsTotal for query in started for progress in query.recentProgress for op in progress.stateOperators]
+    assert state and max(state) <= 3
